@@ -1,0 +1,7 @@
+WITH rl AS (
+    SELECT DISTINCT ON (t.file_id, t.line_no) t.file_id, t.line_no, t.line, f.dir
+    FROM number_lines t JOIN input_files f ON f.file_id = t.file_id
+    WHERE NOT starts_with(f.name, '_') AND NOT starts_with(f.name, '.')
+),
+p AS (SELECT dir, CASE WHEN regexp_full_match(line, '[+-]?[0-9]+') THEN TRY_CAST(line AS INTEGER) END AS x FROM rl)
+SELECT dir, 'a' AS key, max(x) AS max_v FROM p GROUP BY dir HAVING count(x) = count(*)
