@@ -53,12 +53,12 @@ def parse_double_lines(spark: SparkSession, root: str) -> DataFrame:
     return _typed(spark, root, parse_double("line"))
 
 
-def quarantine_flags(lines: DataFrame) -> DataFrame:
+def quarantine_flags(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The five parsing rules as flags; null lines fail every rule."""
     def ok(c):
         return F.coalesce(c, F.lit(False))
     return lines.select(
-        "file_id", "line_no", "line",
+        *keep, "file_id", "line_no", "line",
         ok(has_token("line")).alias("has_token"),
         ok(parse_long("line").isNotNull()).alias("long_ok"),
         ok(parse_int("line").isNotNull()).alias("int_ok"),
@@ -76,3 +76,38 @@ def number_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def write_quarantine(spark: SparkSession, root: str, path: str) -> None:
     """Write the quarantine as its own table; refuses to overwrite."""
     number_line_quarantine(spark, root).write.mode("errorifexists").parquet(path)
+
+
+# The rule each submittable number job applies to every line it reads.
+RULE_OF_JOB = {
+    "CountInstances": "has_token",
+    "RemoveDuplicates": "long_ok",
+    "Average": "double_ok",
+    "MaxInt": "long_ok",
+    "MaxIntv2": "int_ok",
+    "MaxIntDefinitiveGuide": "whole_int_ok",
+}
+
+
+def job_failure_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per number folder and job class that would fail on it: how many read
+    lines the job rejects, and the first of them (lowest file_id, line_no).
+
+    One aggregation per folder computes every rule's count and first bad
+    line together; only that small per-folder row is then unpivoted into
+    one row per job class.
+    """
+    flags = quarantine_flags(read_numbers(spark, root), ("dir",))
+    rules = sorted(set(RULE_OF_JOB.values()))
+    first_bad = {r: F.min(F.when(~F.col(r), F.struct("file_id", "line_no"))) for r in rules}
+    per_dir = flags.groupBy("dir").agg(
+        *[F.count_if(~F.col(r)).alias(f"{r}_bad") for r in rules],
+        *[first_bad[r].alias(f"{r}_first") for r in rules])
+    per_job = F.explode(F.array(*[
+        F.struct(F.lit(job).alias("main_class"), F.col(f"{rule}_bad").alias("n_bad"),
+                 F.col(f"{rule}_first").alias("first"))
+        for job, rule in RULE_OF_JOB.items()])).alias("j")
+    return (per_dir.select("dir", per_job).where(F.col("j.n_bad") > 0)
+            .select("dir", "j.main_class", "j.n_bad",
+                    F.col("j.first.file_id").alias("first_bad_file_id"),
+                    F.col("j.first.line_no").alias("first_bad_line_no")))
