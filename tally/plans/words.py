@@ -66,13 +66,12 @@ def heavy_hitter_words(spark: SparkSession, root: str, support: float = 0.001) -
     """Tokens holding at least ``support`` of all token occurrences.
 
     Counts are exact (a partially aggregated shuffle of the vocabulary), so
-    the reported count has no error; the total comes from a one-row
-    aggregate joined back, which is broadcast as it has a single row.
+    the reported count has no error; the total is a scalar subquery over
+    the same counts.
     """
     counts = word_count(read_text(spark, root, ()))
-    total = counts.agg(F.sum("n").alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .where(F.col("n") >= F.lit(support) * F.col("_total"))
+    total = counts.select(F.sum("n")).scalar()
+    return (counts.where(F.col("n") >= F.lit(support) * total)
             .select("word", F.col("n").alias("est_n")))
 
 
@@ -125,14 +124,13 @@ def word_tf_idf(spark: SparkSession, root: str) -> DataFrame:
     """tf = n_wf / t_f, idf = ln(F / df_w), tf_idf = tf * idf per (file, word)."""
     counts = word_count(read_text(spark, root, ()), ["file_id"])
     totals = counts.groupBy("file_id").agg(F.sum("n").alias("t_f"))
-    doc_freq = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df_w"))
-    n_files = totals.agg(F.count(F.lit(1)).alias("F"))
-    w = (counts.join(totals, "file_id").join(doc_freq, "word")
-               .crossJoin(F.broadcast(n_files)))
+    n_files = totals.select(F.count(F.lit(1))).scalar()
+    # idf is computed once per word, so the file total is read once.
+    idf = (counts.groupBy("word").agg(F.count(F.lit(1)).alias("df_w"))
+                 .select("word", F.log(n_files / F.col("df_w")).alias("idf")))
     tf = F.col("n") / F.col("t_f")
-    idf = F.log(F.col("F") / F.col("df_w"))
-    return w.select("file_id", "word", tf.alias("tf"), idf.alias("idf"),
-                    (tf * idf).alias("tf_idf"))
+    return (counts.join(totals, "file_id").join(idf, "word")
+            .select("file_id", "word", tf.alias("tf"), "idf", (tf * F.col("idf")).alias("tf_idf")))
 
 
 def bigram_count(spark: SparkSession, root: str) -> DataFrame:

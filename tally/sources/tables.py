@@ -64,9 +64,15 @@ def visible_files(input_files: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_id, line_no): rows loaded more than once are exact
-    copies, so any one of them stands for the line."""
-    return lines.dropDuplicates(["file_id", "line_no"])
+    """One (file_id, line_no, line) row per line.
+
+    Rows loaded more than once are exact copies, so a plain ``distinct``
+    over the three columns removes them. It runs as a hash aggregation
+    that combines partially before its shuffle; deduplicating on the key
+    alone would carry ``line`` in a ``first()`` buffer, which Spark can
+    only evaluate by sorting every line twice.
+    """
+    return lines.select("file_id", "line_no", "line").distinct()
 
 
 def read_lines(input_files: DataFrame, lines: DataFrame,
