@@ -14,6 +14,7 @@ from tally.functions.text import char_length, has_token, token_count, tokens
 from tally.operators.counting import bigrams, token_rows, word_count
 from tally.operators.distinct import estimated_distinct
 from tally.operators.graph import connected_components
+from tally.operators.ordering import positions_in_group
 from tally.operators.ranking import top_k_per_group
 from tally.sources.tables import read_text, utc_day
 
@@ -236,8 +237,7 @@ def identical_files(spark: SparkSession, root: str) -> DataFrame:
                    .where(F.col("_k") >= 2).drop("_k"))
     candidates = loose.join(shared, ["_c", "_h1", "_h2"]).select("file_id")
     cand_lines = lines.join(candidates, "file_id")
-    pos = F.row_number().over(Window.partitionBy("file_id").orderBy("line_no"))
-    placed = cand_lines.withColumn("_pos", pos)
+    placed = positions_in_group(cand_lines, "file_id", "line_no", "_pos")
     strict = (placed.groupBy("file_id")
               .agg(F.count(F.lit(1)).alias("_c"),
                    F.sum(_line_hash("c", "_pos", "_null", "line")).alias("_h1"),
