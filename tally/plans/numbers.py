@@ -9,12 +9,13 @@ failing their folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.numbers import parse_double, parse_long
 from tally.functions.text import first_token
 from tally.operators.distinct import estimated_distinct
+from tally.operators.ordering import running_max_in_group
 from tally.operators.quantiles import lower_median
 from tally.operators.ranking import top_k_per_group
 from tally.sources.tables import read_numbers
@@ -134,12 +135,10 @@ def value_magnitude_histogram(spark: SparkSession, root: str) -> DataFrame:
 def running_max_by_landing(spark: SparkSession, root: str) -> DataFrame:
     """Per folder, the maximum value seen after each visible file lands.
 
-    The window runs over one row per file (not per line), so a folder's
-    window partition is the size of its file listing.
+    The running maximum runs over one row per file (not per line), and a
+    folder holding many files is split over several tasks.
     """
     per_file = (_values(spark, root, ("dir", "landed_at"))
                 .groupBy("file_id", "dir", "landed_at").agg(F.max("v").alias("file_max")))
-    w = (Window.partitionBy("dir").orderBy("landed_at", "file_id")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return per_file.select("dir", "file_id", "landed_at", "file_max",
-                           F.max("file_max").over(w).alias("running_max"))
+    return running_max_in_group(per_file, "dir", ["landed_at", "file_id"], "file_max") \
+        .select("dir", "file_id", "landed_at", "file_max", "running_max")

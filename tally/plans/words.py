@@ -242,26 +242,29 @@ def identical_files(spark: SparkSession, root: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("_c"),
                    F.sum(_line_hash("c", "_pos", "_null", "line")).alias("_h1"),
                    F.sum(_line_hash("d", "_pos", "_null", "line")).alias("_h2")))
-    gw = Window.partitionBy("_c", "_h1", "_h2")
-    grouped = strict.select("file_id", F.min("file_id").over(gw).alias("group_id"),
-                            F.count(F.lit(1)).over(gw).alias("group_size"))
-    return grouped.where(F.col("group_size") >= 2)
+    sig = ["_c", "_h1", "_h2"]
+    groups = (strict.groupBy(*sig)
+              .agg(F.min("file_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+              .where(F.col("group_size") >= 2))
+    return strict.join(groups, sig).select("file_id", "group_id", "group_size")
 
 
 def shared_line_file_groups(spark: SparkSession, root: str, min_chars: int = 40) -> DataFrame:
     """Clusters of files linked through shared lines of ``min_chars`` or more.
 
     Each long line links its files as a star around the smallest file id
-    (one edge per file, never all pairs); connected components then merge
-    stars transitively.
+    (one edge per file, never all pairs); the hub of a line is a grouped
+    minimum, so a line found in a third of all files is combined partially
+    before its shuffle. Connected components then merge stars transitively.
     """
     long_lines = (read_text(spark, root, ())
                   .where(char_length("line") >= min_chars)
                   .select("line", "file_id").distinct())
-    hub = F.min("file_id").over(Window.partitionBy("line"))
-    edges = (long_lines.select("file_id", hub.alias("hub"))
+    hubs = long_lines.groupBy("line").agg(F.min("file_id").alias("hub"))
+    edges = (long_lines.join(hubs, "line").select("file_id", "hub")
              .where(F.col("file_id") != F.col("hub")).distinct())
     comps = connected_components(edges, "file_id", "hub")
-    size = F.count(F.lit(1)).over(Window.partitionBy("component"))
-    return comps.select(F.col("node").alias("file_id"), F.col("component").alias("cluster_id"),
-                        size.alias("cluster_size")).where(F.col("cluster_size") >= 2)
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return (comps.join(sizes, "component")
+            .select(F.col("node").alias("file_id"), F.col("component").alias("cluster_id"),
+                    "cluster_size"))

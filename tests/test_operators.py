@@ -1,11 +1,17 @@
 """Custom operators against brute-force answers on rows built here."""
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
 
 from tally.operators.graph import connected_components
-from tally.operators.ordering import late_arrivals, max_strictly_before, positions_in_group
+from tally.operators.ordering import (
+    late_arrivals,
+    max_strictly_before,
+    positions_in_group,
+    running_max_in_group,
+)
 from tally.operators.quantiles import lower_median
 from tally.operators.ranking import top_k_per_group
 
@@ -25,14 +31,13 @@ def test_positions_in_group_match_row_number(spark):
 
 
 def test_max_strictly_before_ignores_ties(spark):
-    rows = [(t, rng_v) for t, rng_v in [(1, 5), (1, 9), (2, 3), (3, 1), (3, 20), (4, 0)]]
+    rows = [(1, 5), (1, 9), (2, 3), (3, 1), (3, 20), (4, 0)]
     df = spark.createDataFrame(rows, "t long, v long").repartition(4)
     got = {r["t"]: r["max_before"] for r in max_strictly_before(df, "t", "v").collect()}
     assert got == {1: None, 2: 9, 3: 9, 4: 20}
 
 
 def test_late_arrivals_follow_the_arrival_log(spark):
-    import datetime as dt
     t0 = dt.datetime(2026, 1, 1)
     h = dt.timedelta(hours=1)
     files = [(1, t0 + 5 * h, t0 + 5 * h),     # first arrival: never late
@@ -91,3 +96,17 @@ def test_top_k_is_unique_ranked_and_complete(spark):
     got = sorted(tuple(r) for r in top_k_per_group(df, ["g"], [F.col("n").desc(), "w"], 3)
                  .select("g", "rank", "w").collect())
     assert got == [("a", 1, "w"), ("a", 2, "x"), ("a", 3, "y"), ("b", 1, "q")]
+
+
+def test_running_max_in_group_matches_a_scan(spark):
+    rng = random.Random(5)
+    rows = [("big", t, rng.choice([None, rng.randint(-100, 100)])) for t in range(4000)]
+    rows += [(f"g{i}", t, rng.randint(0, 50)) for i in range(20) for t in range(rng.randint(1, 9))]
+    df = spark.createDataFrame(rows, "g string, t long, v long").repartition(8)
+    got = {(r["g"], r["t"]): r["running_max"]
+           for r in running_max_in_group(df, "g", ["t"], "v").collect()}
+    best = {}
+    for g, t, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        if v is not None:
+            best[g] = v if best.get(g) is None else max(best[g], v)
+        assert got[(g, t)] == best.get(g)
