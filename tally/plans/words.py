@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.functions.text import char_length, has_token, token_count, tokens
+from tally.functions.text import char_length, has_token, token_count
 from tally.operators.counting import bigrams, token_rows, word_count
 from tally.operators.distinct import estimated_distinct
 from tally.operators.graph import connected_components
