@@ -19,7 +19,7 @@ def one(spark, expr, line):
     ("a\fb\tc", ["a", "b", "c"]),
     ("A a a,", ["A", "a", "a,"]),
     ("a\u000bb", ["a\u000bb"]),
-    ("a b", ["a b"]),
+    ("a\u00a0b", ["a\u00a0b"]),
     ("a\r\nb", ["a", "b"]),
     ("", []),
     (" \t", []),
@@ -44,8 +44,8 @@ def test_first_token(spark, line, want):
     ("02", 2), ("+5", 5), ("-0", 0), ("12 kg", 12), ("5\t9", 5), (" 7 ", 7),
     ("9223372036854775807", 9223372036854775807),
     ("-9223372036854775808", -9223372036854775808),
-    ("1.5", None), ("1e3", None), ("9223372036854775808", None), ("٣", None),
-    ("１", None), ("0x1F", None), ("1,5", None), ("abc", None), ("", None), ("+", None),
+    ("1.5", None), ("1e3", None), ("9223372036854775808", None), ("\u0663", None),
+    ("\uff11", None), ("0x1F", None), ("1,5", None), ("abc", None), ("", None), ("+", None),
 ])
 def test_parse_long(spark, line, want):
     assert one(spark, parse_long, line) == want
