@@ -23,7 +23,7 @@ def one(spark, expr, line):
     ("a\r\nb", ["a", "b"]),
     ("", []),
     (" \t", []),
-    ("café café", ["café", "café"]),
+    ("cafe\u0301 caf\u00e9", ["cafe\u0301", "caf\u00e9"]),
 ])
 def test_tokens(spark, line, want):
     assert one(spark, tokens, line) == want
