@@ -6,7 +6,9 @@ counts, then range partitioned on (group, value): every partition holds a
 contiguous slice of the global order, and a large group is spread over many
 partitions. Per-partition totals (small) give each slice's starting
 position; only the one slice holding the target position is then scanned
-with a running sum. Work per task is bounded by the slice size.
+with a running sum. Work per task is bounded by the slice size. The slices
+are materialized once (see ``range_slices``), so the totals and the scan
+agree on them.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.operators.ordering import range_slices
+
 
 def select_rank(counts: DataFrame, group_cols: Sequence[str], value_col: str,
                 weight_col: str, targets: DataFrame, rank_col: str = "k",
@@ -28,8 +32,7 @@ def select_rank(counts: DataFrame, group_cols: Sequence[str], value_col: str,
     """
     g = list(group_cols)
     out = out_col or value_col
-    sliced = (counts.repartitionByRange(*g, value_col)
-                    .withColumn("_slice", F.spark_partition_id()))
+    sliced = range_slices(counts, *g, value_col)
     totals = sliced.groupBy(*g, "_slice").agg(F.sum(weight_col).alias("_tot"))
     before = Window.partitionBy(*g).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)

@@ -31,10 +31,15 @@ def test_positions_in_group_match_row_number(spark):
 
 
 def test_max_strictly_before_ignores_ties(spark):
-    rows = [(1, 5), (1, 9), (2, 3), (3, 1), (3, 20), (4, 0)]
-    df = spark.createDataFrame(rows, "t long, v long").repartition(4)
+    t0 = dt.datetime(2026, 1, 1)
+    # Minutes apart within an hour, and hours apart, so both the per-period
+    # prefix and the within-period window are exercised.
+    at = {1: t0, 2: t0 + dt.timedelta(minutes=7),
+          3: t0 + dt.timedelta(hours=3), 4: t0 + dt.timedelta(hours=3, minutes=1)}
+    rows = [(at[1], 5), (at[1], 9), (at[2], 3), (at[3], 1), (at[3], 20), (at[4], 0)]
+    df = spark.createDataFrame(rows, "t timestamp, v long").repartition(4)
     got = {r["t"]: r["max_before"] for r in max_strictly_before(df, "t", "v").collect()}
-    assert got == {1: None, 2: 9, 3: 9, 4: 20}
+    assert got == {at[1]: None, at[2]: 9, at[3]: 9, at[4]: 20}
 
 
 def test_late_arrivals_follow_the_arrival_log(spark):
