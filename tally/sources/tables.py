@@ -79,8 +79,8 @@ def read_lines(input_files: DataFrame, lines: DataFrame,
                file_cols: tuple[str, ...] = ("dir",)) -> DataFrame:
     """Read lines of visible files, each once, with ``file_cols`` of its file.
 
-    Deduplication shuffles on (file_id, line_no), which spreads even a file
-    holding a large share of all lines evenly over the cluster. The join to
+    Deduplication shuffles on (file_id, line_no, line), which spreads even a
+    file holding a large share of all lines evenly over the cluster. The join to
     the file listing comes after it; adaptive execution turns it into a
     broadcast when the listing proves small at run time and otherwise keeps
     a sort-merge join whose skewed partitions it splits.
