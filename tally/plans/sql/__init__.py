@@ -12,5 +12,5 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def load_reference_sql() -> dict[str, str]:
+def load_statements() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
