@@ -16,6 +16,7 @@ from tally.operators.distinct import estimated_distinct
 from tally.operators.graph import connected_components
 from tally.operators.ordering import positions_in_group
 from tally.operators.ranking import top_k_per_group
+from tally.session import materialized
 from tally.sources.tables import read_text, utc_day
 
 
@@ -67,10 +68,10 @@ def heavy_hitter_words(spark: SparkSession, root: str, support: float = 0.001) -
     """Tokens holding at least ``support`` of all token occurrences.
 
     Counts are exact (a partially aggregated shuffle of the vocabulary), so
-    the reported count has no error; the total is a scalar subquery over
-    the same counts.
+    the reported count has no error; they are materialized once, and the
+    total is a scalar subquery over them.
     """
-    counts = word_count(read_text(spark, root, ()))
+    counts = materialized(word_count(read_text(spark, root, ())))
     total = counts.select(F.sum("n")).scalar()
     return (counts.where(F.col("n") >= F.lit(support) * total)
             .select("word", F.col("n").alias("est_n")))
@@ -123,7 +124,8 @@ def lookup_word(spark: SparkSession, path: str, word: str) -> DataFrame:
 
 def word_tf_idf(spark: SparkSession, root: str) -> DataFrame:
     """tf = n_wf / t_f, idf = ln(F / df_w), tf_idf = tf * idf per (file, word)."""
-    counts = word_count(read_text(spark, root, ()), ["file_id"])
+    # Read in three branches (file totals, word frequencies, the result).
+    counts = materialized(word_count(read_text(spark, root, ()), ["file_id"]))
     totals = counts.groupBy("file_id").agg(F.sum("n").alias("t_f"))
     n_files = totals.select(F.count(F.lit(1))).scalar()
     # idf is computed once per word, so the file total is read once.
@@ -171,7 +173,7 @@ def vocabulary_growth_by_day(spark: SparkSession, root: str) -> DataFrame:
     The cumulative sum runs over the per-day table (one row per day), not
     over words or lines.
     """
-    daily = _day_counts(spark, root)
+    daily = materialized(_day_counts(spark, root))
     new = (daily.groupBy("word").agg(F.min("day").alias("day"))
                 .groupBy("day").agg(F.count(F.lit(1)).alias("new_words")))
     landed = daily.groupBy("day").agg(F.sum("n").alias("n_tokens"))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC day boundaries, adaptive execution so that
 # joins against small dimension tables become broadcasts only after their
@@ -73,3 +73,17 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.normpath(path)
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the checkpoint folder and read back.
+
+    For an intermediate that a query reads in several branches: Spark
+    reuses a shuffle between branches only when their plans are identical,
+    and filters inferred per branch usually make them differ, so each
+    branch would otherwise recompute it from the source. Writing it once
+    also cuts the lineage, so a lost executor does not restart the work
+    from the source.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
