@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.functions.text import char_length, has_token, token_count
+from tally.functions.text import char_length, has_token, token_count, tokens
 from tally.operators.counting import bigrams, token_rows, word_count
 from tally.operators.distinct import estimated_distinct
 from tally.operators.graph import connected_components
@@ -42,17 +42,29 @@ def top_words_per_folder(spark: SparkSession, root: str, k: int = 20) -> DataFra
 
 
 def distinct_words_per_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Token total, exact vocabulary, lines and blank lines per folder."""
-    lines = read_text(spark, root)
-    per_dir = (lines.select("dir", token_count("line").alias("t"))
-               .groupBy("dir")
-               .agg(F.sum("t").alias("n_tokens"), F.count(F.lit(1)).alias("n_lines"),
-                    F.count_if(F.col("t") == 0).alias("n_blank")))
-    vocab = word_count(lines, ["dir"]).groupBy("dir").agg(F.count(F.lit(1)).alias("n_distinct"))
-    return (per_dir.join(vocab, "dir", "left")
-            .select("dir", F.col("n_tokens").cast("long"),
-                    F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"),
-                    "n_lines", "n_blank"))
+    """Token total, exact vocabulary, lines and blank lines per folder.
+
+    One pass over the read lines: each line becomes its tokens plus one
+    marker row saying whether the line is blank, and a single aggregation
+    by (dir, kind, word) counts them. Markers collapse to one row per folder
+    and task before the shuffle, so the folder totals cost nothing extra;
+    the per-folder fold that follows reads one row per distinct word.
+    """
+    t = tokens("line")
+    marker = F.struct(F.when(F.coalesce(F.size(t), F.lit(0)) == 0, "blank")
+                      .otherwise("line").alias("kind"), F.lit(None).cast("string").alias("word"))
+    rows = F.concat(F.transform(F.coalesce(t, F.array()),
+                                lambda w: F.struct(F.lit("token").alias("kind"), w.alias("word"))),
+                    F.array(marker))
+    counted = (read_text(spark, root).select("dir", F.explode(rows).alias("r"))
+               .groupBy("dir", "r.kind", "r.word").agg(F.count(F.lit(1)).alias("c")))
+    is_token = F.col("kind") == "token"
+    return (counted.groupBy("dir")
+            .agg(F.sum(F.when(is_token, F.col("c")).otherwise(0)).cast("long").alias("n_tokens"),
+                 F.count_if(is_token).cast("long").alias("n_distinct"),
+                 F.sum(F.when(~is_token, F.col("c")).otherwise(0)).cast("long").alias("n_lines"),
+                 F.sum(F.when(F.col("kind") == "blank", F.col("c")).otherwise(0))
+                  .cast("long").alias("n_blank")))
 
 
 def approx_distinct_words_per_folder(spark: SparkSession, root: str) -> DataFrame:
