@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 def estimated_distinct(df: DataFrame, group_cols: Sequence[str], value_col: str,
                        out_col: str = "est_distinct", rsd: float = 0.01,
                        exact_below: int = 1000) -> DataFrame:
-    """Per group, a HyperLogLog++ estimate of the distinct non-null values.
+    """Per group of ``df``, a HyperLogLog++ estimate of its distinct non-null
+    values (0 for a group holding only nulls).
 
     With ``rsd`` = 1% a 5% error is five standard errors. Groups whose
     estimate is under ``exact_below`` are recounted exactly (a small
@@ -20,7 +21,7 @@ def estimated_distinct(df: DataFrame, group_cols: Sequence[str], value_col: str,
     """
     g = list(group_cols)
     vals = df.where(F.col(value_col).isNotNull())
-    est = vals.groupBy(*g).agg(F.approx_count_distinct(value_col, rsd).alias("_est"))
+    est = df.groupBy(*g).agg(F.approx_count_distinct(value_col, rsd).alias("_est"))
     small = est.where(F.col("_est") < exact_below).select(*g)
     exact = (vals.join(small, g, "left_semi").select(*g, value_col).distinct()
                  .groupBy(*g).agg(F.count(F.lit(1)).alias("_exact")))

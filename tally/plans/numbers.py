@@ -56,7 +56,7 @@ def distinct_value_count_per_folder(spark: SparkSession, root: str) -> DataFrame
 
 def approx_distinct_values_per_folder(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct values per folder (exact for small folders)."""
-    return estimated_distinct(_values(spark, root), ["dir"], "v")
+    return estimated_distinct(_values(spark, root).where(F.col("v").isNotNull()), ["dir"], "v")
 
 
 def median_value_per_folder(spark: SparkSession, root: str) -> DataFrame:

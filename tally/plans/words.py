@@ -68,12 +68,15 @@ def distinct_words_per_folder(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_words_per_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated vocabulary per folder (exact for small folders)."""
-    lines = read_text(spark, root)
-    est = estimated_distinct(token_rows(lines, ["dir"]), ["dir"], "word")
-    folders = lines.select("dir").distinct()
-    return (folders.join(est, "dir", "left")
-            .select("dir", F.coalesce("est_distinct", F.lit(0)).cast("long").alias("est_distinct")))
+    """Estimated vocabulary per folder with read lines (exact for small folders).
+
+    A blank line contributes a null word, so folders holding only blank
+    lines are kept, with 0; the estimate and the folder list come from the
+    same aggregation.
+    """
+    words_of_lines = read_text(spark, root).select(
+        "dir", F.explode_outer(tokens("line")).alias("word"))
+    return estimated_distinct(words_of_lines, ["dir"], "word")
 
 
 def heavy_hitter_words(spark: SparkSession, root: str, support: float = 0.001) -> DataFrame:
