@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.operators.ordering import range_slices
+from tally.session import materialized
 
 
 def select_rank(counts: DataFrame, group_cols: Sequence[str], value_col: str,
@@ -55,7 +56,8 @@ def lower_median(values: DataFrame, group_cols: Sequence[str], value_col: str,
     """Per group: ``n`` non-null values and the value at position ceil(n/2)."""
     g = list(group_cols)
     vals = values.where(F.col(value_col).isNotNull())
-    counts = vals.groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_w"))
+    # Read twice (group sizes, rank search): computed once from the source.
+    counts = materialized(vals.groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_w")))
     sizes = counts.groupBy(*g).agg(F.sum("_w").alias(n_col))
     targets = sizes.select(*g, F.expr(f"CAST(({n_col} + 1) DIV 2 AS BIGINT)").alias("k"))
     med = select_rank(counts, g, value_col, "_w", targets, out_col=out_col)
