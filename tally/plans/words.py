@@ -17,7 +17,7 @@ from tally.operators.graph import connected_components
 from tally.operators.ordering import positions_in_group
 from tally.operators.ranking import top_k_per_group
 from tally.session import materialized
-from tally.sources.tables import read_text, utc_day
+from tally.sources.tables import load_table, read_lines, read_text, utc_day
 
 
 def word_count_corpus(spark: SparkSession, root: str) -> DataFrame:
@@ -241,11 +241,17 @@ def identical_files(spark: SparkSession, root: str) -> DataFrame:
 
     First an order-free signature (line count and two sums of 64-bit line
     hashes) is computed with a plain aggregation; only files sharing it with
-    another file can be identical. Those candidates get line positions and
-    an order-aware 128-bit signature; files sharing it form a group.
+    another file can be identical. Only the candidates' lines are read again;
+    they get line positions and an order-aware 128-bit signature, and files
+    sharing it form a group.
     """
-    lines = read_text(spark, root, ()).select(
-        "file_id", "line_no", "line", F.col("line").isNull().alias("_null"))
+    listing = load_table(spark, root, "input_files")
+    text = load_table(spark, root, "text_lines")
+
+    def with_null_flag(lines: DataFrame) -> DataFrame:
+        return lines.select("file_id", "line_no", "line", F.col("line").isNull().alias("_null"))
+
+    lines = with_null_flag(read_lines(listing, text, ()))
     loose = (lines.groupBy("file_id")
              .agg(F.count(F.lit(1)).alias("_c"),
                   F.sum(_line_hash("a", "_null", "line")).alias("_h1"),
@@ -253,7 +259,9 @@ def identical_files(spark: SparkSession, root: str) -> DataFrame:
     shared = (loose.groupBy("_c", "_h1", "_h2").agg(F.count(F.lit(1)).alias("_k"))
                    .where(F.col("_k") >= 2).drop("_k"))
     candidates = loose.join(shared, ["_c", "_h1", "_h2"]).select("file_id")
-    cand_lines = lines.join(candidates, "file_id")
+    # Only the candidates' raw rows are read again and deduplicated.
+    cand_lines = with_null_flag(read_lines(
+        listing, text.join(candidates, "file_id", "left_semi"), ()))
     placed = positions_in_group(cand_lines, "file_id", "line_no", "_pos")
     strict = (placed.groupBy("file_id")
               .agg(F.count(F.lit(1)).alias("_c"),
