@@ -5,7 +5,9 @@ Uses the alternating large-star / small-star rounds of Kiveris et al.,
 grouped minimum and a join, the number of rounds grows with the logarithm of
 the component size rather than its diameter, and no round emits all pairs
 of a group. Every round's edge set is checkpointed to the session's
-checkpoint folder, which cuts the lineage and survives lost executors.
+checkpoint folder, which cuts the lineage and survives lost executors; a
+round changed nothing when its edge set's fingerprint (count and two hash
+sums) equals the previous one, which costs one scan instead of a shuffle.
 """
 
 from __future__ import annotations
@@ -37,6 +39,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(spokes.unionByName(hubs))
 
 
+def _signature(edges: DataFrame) -> tuple:
+    """Order-free fingerprint of a set of distinct edges: their count and two
+    independent 64-bit hash sums (one scan, one tiny aggregate). Two rounds
+    with equal fingerprints have the same edges unless 128 bits collide."""
+    h1 = F.xxhash64(F.lit("e1"), "hi", "lo").cast("decimal(38,0)")
+    h2 = F.xxhash64(F.lit("e2"), "lo", "hi").cast("decimal(38,0)")
+    row = edges.agg(F.count(F.lit(1)).alias("c"), F.sum(h1).alias("s1"), F.sum(h2).alias("s2")).first()
+    return (row["c"], row["s1"], row["s2"])
+
+
 def connected_components(edges: DataFrame, src: str, dst: str,
                          max_rounds: int = 64) -> DataFrame:
     """(node, component) for every node of ``edges``; a component is named by
@@ -44,12 +56,14 @@ def connected_components(edges: DataFrame, src: str, dst: str,
     checkpoint_root(edges.sparkSession)
     current = _canonical(edges.select(F.col(src).cast("long").alias("hi"),
                                       F.col(dst).cast("long").alias("lo"))).checkpoint()
+    before = _signature(current)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        after = _signature(nxt)
         current = nxt
-        if changed == 0:
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError("connected components did not converge")
     # After convergence every edge joins a node to its component's root.
