@@ -2,7 +2,7 @@
 
 Every operator runs as ``DataFrame.mapInArrow``, so Spark decides where rows
 live and a lost executor only repeats its own tasks. The helpers here bound
-what one task holds: texts are handed on a few megabytes at a time, and rows
+what one task holds: texts are handed on about a megabyte at a time, and rows
 sorted by a key are handed on one key at a time.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str,

@@ -17,7 +17,7 @@ SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     with np.errstate(over="ignore"):
         steps = np.full(length, BASE, np.uint64)
@@ -27,7 +27,7 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = _powers(1 << max(16, int(length).bit_length()))
+    up, down = _powers(((length >> 20) + 1) << 20)
     return up[:length], down[:length]
 
 

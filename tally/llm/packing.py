@@ -91,12 +91,13 @@ def word_ids(tokenizer_file: str) -> KnownIds:
 
     def encode(words: list[str]) -> list[list[int]]:
         out: list = [None] * len(words)
-        easy = [w.isascii() and w.isalpha() for w in words]
-        for tokenizer, chosen in ((plain, True), (whole, False)):
-            at = [i for i, e in enumerate(easy) if e == chosen]
-            texts = [words[i].lower() if chosen else words[i] for i in at]
-            for i, found in zip(at, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                out[i] = found.ids
+        easy = np.fromiter((w.isascii() and w.isalpha() for w in words), bool, len(words))
+        for tokenizer, chosen in ((plain, easy), (whole, ~easy)):
+            at = np.flatnonzero(chosen).tolist()
+            for some in (at[i:i + 5000] for i in range(0, len(at), 5000)):  # each result is large
+                texts = [words[i].lower() if tokenizer is plain else words[i] for i in some]
+                for i, found in zip(some, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                    out[i] = found.ids
         return out
 
     return KnownIds(encode)

@@ -17,7 +17,7 @@ from tally.llm.hashing import Words
 class KnownIds:
     """``encode`` turns new words into ids; ``ids_of`` looks up all words of a buffer."""
 
-    def __init__(self, encode: Callable[[list[str]], list], max_words: int = 2_000_000):
+    def __init__(self, encode: Callable[[list[str]], list], max_words: int = 1_500_000):
         self.encode, self.max_words = encode, max_words
         self._clear()
 
@@ -50,9 +50,9 @@ class KnownIds:
         inside = at < len(self.hashes)
         new[inside] = self.hashes[at[inside]] != hashes[inside]
         if new.any():
-            body = data.tobytes()
+            body = memoryview(data)
             spans = zip(words.start[example[new]].tolist(), words.end[example[new]].tolist())
-            self._learn(hashes[new], [body[a:b].decode() for a, b in spans])
+            self._learn(hashes[new], [str(body[a:b], "utf-8") for a, b in spans])
             at = np.searchsorted(self.hashes, hashes)
         start, count = self.start[at][which], self.count[at][which]
         before = np.cumsum(count) - count
