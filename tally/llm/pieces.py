@@ -55,6 +55,8 @@ class Pieces:
         hashes = np.array([_poly(c) for c in codes], np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(normal)[order]
+        self.some = np.zeros(1 << 22, bool)  # whether any piece's hash starts with these bits
+        self.some[self.hashes >> np.uint64(42)] = True
         self.pairs = np.zeros(0, np.int64)  # sorted codes of the pairs met, and their results
         self.allowed = np.zeros(0, bool)
         # Bytes that stand side by side in some piece; two others never merge, so words end between them.
@@ -63,10 +65,6 @@ class Pieces:
         for piece in self.rank:
             body = piece.replace(META, " ").encode()
             self.side_by_side[list(body[:-1]), list(body[1:])] = True
-        back = {int(i): bytes([b]) for b, i in enumerate(self.byte_id)}
-        body = [back.get(i, t.replace(META, " ").encode()) for i, t in enumerate(self.text)]
-        self.body = np.frombuffer(b"".join(body), np.uint8)
-        self.body_first = np.concatenate([[0], np.cumsum([len(b) for b in body])])
         self.edges: dict[tuple[int, bool], list[tuple[str, float]]] = {}
 
     def edge(self, piece: int, right: bool) -> list[tuple[str, float]]:
@@ -133,9 +131,10 @@ class Pieces:
         for end in range(1, length + 1):
             widths = np.arange(1, min(self.longest, end) + 1)
             spans = (sums[:, end, None] - sums[:, end - widths]) * down[end - widths]
-            at = np.minimum(np.searchsorted(self.hashes, spans), len(self.hashes) - 1)
-            row, wide = np.nonzero(self.hashes[at] == spans)
-            piece = self.ids[at[row, wide]]
+            row, wide = np.nonzero(self.some[spans >> np.uint64(42)])
+            at = np.minimum(np.searchsorted(self.hashes, spans[row, wide]), len(self.hashes) - 1)
+            hit = self.hashes[at] == spans[row, wide]
+            row, wide, piece = row[hit], wide[hit], self.ids[at[hit]]
             before = last[row, end - widths[wide]]
             good = (before == UNKNOWN) | (widths[wide] == end)
             good[~good] = self.may_follow(before[~good], piece[~good])
@@ -173,9 +172,22 @@ class Pieces:
                     out[i] = ids
         return out
 
+
+class PieceBytes:
+    """What each piece id stands for: all that decoding needs."""
+
+    def __init__(self, model_file: str):
+        import sentencepiece
+        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        texts = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+        body = [bytes([int(t[3:5], 16)]) if model.is_byte(i) else t.replace(META, " ").encode()
+                for i, t in enumerate(texts)]
+        self.body = np.frombuffer(b"".join(body), np.uint8)
+        self.first = np.concatenate([[0], np.cumsum([len(b) for b in body])])
+
     def decode(self, ids: np.ndarray, first: np.ndarray) -> pa.Array:
         """The texts of ragged piece ids, without the space that encoding puts first."""
-        start, size = self.body_first[ids], np.diff(self.body_first)[ids]
+        start, size = self.first[ids], np.diff(self.first)[ids]
         ends = np.cumsum(size)
         data = self.body[np.arange(int(size.sum())) + np.repeat(start - ends + size, size)]
         offsets = np.concatenate([[0], ends])[first]
@@ -201,6 +213,11 @@ def known_pieces(model_file: str) -> tuple[Pieces, KnownIds]:
     return pieces, KnownIds(pieces.encode_words)
 
 
+@lru_cache(maxsize=1)
+def piece_bytes(model_file: str) -> PieceBytes:
+    return PieceBytes(model_file)
+
+
 def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, ids) of each document. Null and empty texts have no ids; repeated rows are
     encoded each; ids may be null; other columns are ignored."""
@@ -224,7 +241,7 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """(doc_id, ids, text): the texts that the ids stand for. Null ids give a null text."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, _ = known_pieces(model_file)
+        pieces = piece_bytes(model_file)
         for batch in batches:
             ids = batch.column("ids")
             count = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
