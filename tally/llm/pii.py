@@ -156,8 +156,8 @@ def train_judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sample = hashed_sample(docs.select(id_col, text_col), id_col, sample_docs)
     rows = sorted(r["x"] for r in map_texts(sample, id_col, text_col, "x array<int>", work)
                   .limit(max_candidates).collect())
-    table = np.array(rows, np.int64).reshape(len(rows), -1)
-    known = table[table[:, 0] >= 0] if len(rows) else np.zeros((0, 2), np.int64)
+    table = np.array(rows, np.int64) if rows else np.zeros((0, 2), np.int64)
+    known = table[table[:, 0] >= 0]
     known = known[np.random.default_rng(3).permutation(len(known))]
     return SpanJudge(known[:, 1:], known[:, 0].astype(float), precision)
 
