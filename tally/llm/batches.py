@@ -13,13 +13,21 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let Spark hand texts to Python 1,000 rows at a time if the session has its default of
+    10,000, with which a batch and its copies on both sides can take hundreds of megabytes."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(name) == "10000":
+        spark.conf.set(name, "1000")
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str,
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices whose ``column`` holds about ``max_bytes`` at most
@@ -68,6 +76,7 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, schema: str,
             columns = work(part.column("id"), part.column("text"))
             yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns], names)
 
+    small_batches(docs.sparkSession)
     names = StructType.fromDDL(schema).names
     return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
                 .mapInArrow(run, schema))
@@ -81,6 +90,7 @@ def rewrite_texts(docs: DataFrame, text_col: str,
         for part in slices(batches, text_col):
             yield work(part, part.column(text_col))
 
+    small_batches(docs.sparkSession)
     return docs.mapInArrow(run, docs.schema)
 
 

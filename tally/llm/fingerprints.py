@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tally.llm.batches import map_texts, slices, utf8_buffer
+from tally.llm.batches import map_texts, slices, small_batches, utf8_buffer
 from tally.llm.hashing import Words, mix
 from tally.sources.tables import load_table
 
@@ -235,6 +235,7 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 yield compare([None if i == -1 << 63 else i for i in ids[:ready]], texts)
                 ids, texts = ids[ready:], texts[ready:]
 
+    small_batches(docs.sparkSession)
     names = StructType.fromDDL(EDITED).names
     return with_next(docs, id_col, text_col).mapInArrow(work, EDITED)
 

@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.batches import rewrite_texts, runs, slices, with_column
+from tally.llm.batches import rewrite_texts, runs, slices, small_batches, with_column
 from tally.llm.hashing import mix
 from tally.session import scratch_path
 from tally.sources.tables import load_table
@@ -179,6 +179,7 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     empty texts stay as they are; other columns are passed on.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     holders_path = scratch_path(spark, "line-holders")
     line_holders(docs, id_col, text_col, min_chars, min_docs).write.parquet(holders_path)
     holders = spark.read.parquet(holders_path)

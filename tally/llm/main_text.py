@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.batches import slices, texts_of
+from tally.llm.batches import slices, small_batches, texts_of
 from tally.session import scratch_path
 from tally.sources.tables import load_table
 
@@ -154,6 +154,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     rows are read each; ids may be null; other columns are ignored.
     """
     spark = pages.sparkSession
+    small_batches(spark)
     host = F.lower(F.regexp_extract(F.coalesce(url_col, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
                         host.alias("host"), F.col(html_col).alias("html"))

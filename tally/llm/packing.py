@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.batches import ragged, slices, utf8_buffer
+from tally.llm.batches import ragged, slices, small_batches, utf8_buffer
 from tally.llm.hashing import Words, mix
 from tally.llm.vocabulary import KnownIds
 from tally.session import scratch_path
@@ -198,6 +198,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, size: int
     every executor and defaults to ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR`` names.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     # Written once: range partitioning reads its input twice, and the second time needs only keys.
     path = scratch_path(spark, "tokenized")

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.batches import ragged, slices, utf8_buffer
+from tally.llm.batches import ragged, slices, small_batches, utf8_buffer
 from tally.llm.hashing import Words, mix, powers
 from tally.llm.vocabulary import KnownIds
 from tally.sources.tables import load_table
@@ -234,6 +234,7 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), ragged(ids, np.diff(total[words.first]), pa.int32())], ["doc_id", "ids"])
 
+    small_batches(docs.sparkSession)
     return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
                 .mapInArrow(work, "doc_id long, ids array<int>"))
 
@@ -243,11 +244,15 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_bytes(model_file)
         for batch in batches:
-            ids = batch.column("ids")
-            count = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
-            texts = pieces.decode(ids.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(count)]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), ids, pc.if_else(ids.is_null(), None, texts)], ["doc_id", "ids", "text"])
+            count = np.cumsum(pc.fill_null(pc.list_value_length(batch.column("ids")), 0).to_numpy(zero_copy_only=False))
+            cuts = np.unique([0, *np.searchsorted(count, np.arange(1 << 18, count[-1] if len(count) else 0, 1 << 18)),
+                              batch.num_rows])
+            for part in (batch.slice(a, b - a) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())):
+                ids = part.column("ids")
+                size = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+                texts = pieces.decode(ids.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(size)]))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), ids, pc.if_else(ids.is_null(), None, texts)], ["doc_id", "ids", "text"])
 
     return encoded.mapInArrow(work, "doc_id long, ids array<int>, text string")
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.batches import ragged, slices, utf8_buffer
+from tally.llm.batches import ragged, slices, small_batches, utf8_buffer
 from tally.llm.classes import linked_classes, stored
 from tally.llm.hashing import Words, minhashes, mix, powers, shingles
 from tally.sources.tables import load_table
@@ -111,6 +111,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``width`` words is one shingle. Texts without words are linked with nothing. Rows
     without id have no class and are kept. Repeated rows are one item; other columns are ignored.
     """
+    small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = stored(signatures(texts, width, trees, prefix_length(trees, longest, threshold, recall)), "signatures")
     items = stored(signed.where("high is not null").groupBy("high", "low")

@@ -118,7 +118,7 @@ def fit(word: np.ndarray, row: np.ndarray, grade: np.ndarray, steps: int = 400,
 
 
 def train_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   sample_docs: int = 20_000) -> SeverityModel:
+                   sample_docs: int = 10_000) -> SeverityModel:
     """Fit on about ``sample_docs`` labelled documents.
 
     ``labels`` holds (doc_id, toxic, quality); rows with a null id or toxic are left out, and a
