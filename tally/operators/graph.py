@@ -49,23 +49,16 @@ def _signature(edges: DataFrame) -> tuple:
     return (row["c"], row["s1"], row["s2"])
 
 
-def connected_components(edges: DataFrame, src: str, dst: str,
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """(node, component) for every node of ``edges``; a component is named by
     its smallest node id. Node ids must be non-null longs."""
     checkpoint_root(edges.sparkSession)
     current = _canonical(edges.select(F.col(src).cast("long").alias("hi"),
                                       F.col(dst).cast("long").alias("lo"))).checkpoint()
-    before = _signature(current)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        after = _signature(nxt)
-        current = nxt
-        if after == before:
-            break
-        before = after
-    else:
-        raise RuntimeError("connected components did not converge")
+    before, after = None, _signature(current)
+    while after != before:
+        current = _small_star(_large_star(current)).checkpoint()
+        before, after = after, _signature(current)
     # After convergence every edge joins a node to its component's root.
     roots = current.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
     members = current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))

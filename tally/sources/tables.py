@@ -63,8 +63,9 @@ def visible_files(input_files: DataFrame) -> DataFrame:
     return input_files.where(is_visible("name"))
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One (file_id, line_no, line) row per line.
+def distinct_lines(lines: DataFrame, *columns) -> DataFrame:
+    """One (file_id, line_no, line) row per line, or with ``columns``, computed
+    from the line before the shuffle, in place of the text.
 
     Rows loaded more than once are exact copies, so a plain ``distinct``
     over the three columns removes them. It runs as a hash aggregation
@@ -72,7 +73,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     alone would carry ``line`` in a ``first()`` buffer, which Spark can
     only evaluate by sorting every line twice.
     """
-    return lines.select("file_id", "line_no", "line").distinct()
+    return lines.select("file_id", "line_no", *(columns or ("line",))).distinct()
 
 
 def read_lines(input_files: DataFrame, lines: DataFrame,
