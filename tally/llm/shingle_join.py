@@ -24,6 +24,11 @@ from tally.llm.hashing import Words, minhashes, mix, powers, shingles
 from tally.sources.tables import load_table
 
 
+#: What a document adds to the weight of its block besides its shingles. Comparing two blocks
+#: holds a cell for each pair of documents, so many short texts fill a block as a few long ones do.
+DOCUMENT_WEIGHT = 800
+
+
 def prefix_length(trees: int, longest: int, threshold: float, recall: float) -> int:
     """The longest prefix at which a pair at the threshold meets with the wanted probability."""
     return next((n for n in range(longest, 1, -1) if 1 - (1 - threshold ** n) ** trees >= recall), 1)
@@ -66,7 +71,7 @@ def shingle_sets(members: DataFrame, width: int) -> DataFrame:
             sets = [np.unique(values[a:b]) for a, b in zip(first[:-1], first[1:])]
             size = np.array([len(s) for s in sets])
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(c) for c in ("id", "grp", "copies")), pa.array(size),
+                [*(part.column(c) for c in ("id", "grp", "copies")), pa.array(size + DOCUMENT_WEIGHT),
                  ragged(np.concatenate(sets).view(np.int64), size, pa.int64())],
                 ["id", "grp", "copies", "weight", "shingles"])
 
@@ -102,7 +107,7 @@ def jaccard_at_least(threshold: float, columns: int = 2048):
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8,
                       width: int = 5, trees: int = 12, longest: int = 8, recall: float = 0.995,
-                      block_shingles: int = 300_000) -> DataFrame:
+                      block_weight: int = 2_000_000) -> DataFrame:
     """(doc_id, n_links, class_id, kept) of each document.
 
     ``n_links`` counts the other documents at ``threshold`` or more; a class holds all
@@ -126,7 +131,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         wanted = stored(groups.join(items.select(F.col("item").alias("id"), "copies"), "id"), "wanted-texts")
         return shingle_sets(texts.join(wanted, "id"), width).dropDuplicates(["id"])
 
-    linked = linked_classes(edges, attach, jaccard_at_least(threshold), block_shingles)
+    linked = linked_classes(edges, attach, jaccard_at_least(threshold), block_weight)
     classes = items.join(linked, items["item"] == linked["id"], "left").select(
         "high", "low", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("class_id", "item").alias("class_id"))

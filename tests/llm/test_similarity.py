@@ -42,7 +42,7 @@ def test_similar_documents(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()] + [(None, "Two words", "x"), (6000, None, "x")],
                                  "doc_id long, text string, class_id string")
     # Small blocks, so that groups are compared in several parts.
-    found = shingle_join.similar_documents(docs, block_shingles=200).collect()
+    found = shingle_join.similar_documents(docs, block_weight=2_000).collect()
     assert len(found) == len(texts) + 2
     assert {r["doc_id"]: (r["n_links"], r["class_id"]) for r in found if r["doc_id"] in texts} == classes(texts, links)
     kept = shingle_join.one_of_each_class(docs)
