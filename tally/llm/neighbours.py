@@ -4,8 +4,9 @@ Every vector keeps a short list of its nearest neighbours with the same label.
 The first lists come from small blocks of vectors on the same side of random
 planes. Each round then joins neighbours of neighbours: all vectors that share
 a neighbour are compared, and lists keep the best. Links at the threshold
-make up groups. A list full of links may hide further ones, so each group is
-at last compared as a whole, which enlarges such lists to all they can hold.
+make up groups. A list full of links may hide further ones. Vectors with such
+lists look for neighbours outside their group until no groups merge, and each
+group is at last compared as a whole.
 
 The result is audited: a bounded sample of vectors is compared with all
 others, and while too few of its links were found, the search goes on with
@@ -25,10 +26,13 @@ from pyspark.sql import functions as F
 from tally.llm.batches import ragged
 from tally.llm.classes import linked_classes, stored
 from tally.llm.samples import hashed_sample
+from tally.operators.graph import connected_components
 from tally.sources.tables import load_table
 
 CHUNK = 64
 NEAR = "array<struct<cosine:float,other:long>>"
+#: How far single precision may put a cosine below the threshold.
+SLACK = 1e-4
 
 
 def matrix(vectors: pa.Array, kind: type = np.float64) -> np.ndarray:
@@ -45,14 +49,14 @@ def usable(vector: Column) -> Column:
 
 
 def local_join(rows: DataFrame, keep: int) -> DataFrame:
-    """(id, near): the ``keep`` nearest among up to ``CHUNK`` rows of the same key.
+    """(id, near): the ``keep`` nearest of another group among up to ``CHUNK`` rows of the same key.
 
-    ``rows`` is (key, id, vec). Crowded keys are spread over tasks by a hash and compared in
+    ``rows`` is (key, id, grp, vec). Crowded keys are spread over tasks by a hash and compared in
     chunks; different keys chunk the same vectors differently.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            key, ids = batch.column("key").to_numpy(), batch.column("id").to_numpy()
+            key, ids, group = (batch.column(c).to_numpy() for c in ("key", "id", "grp"))
             unit = matrix(batch.column("vec"), np.float32)
             cuts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]]))
             owner, other, cosine, count = [], [], [], []
@@ -62,13 +66,15 @@ def local_join(rows: DataFrame, keep: int) -> DataFrame:
                     if stop - start < 2:
                         continue
                     near = unit[start:stop] @ unit[start:stop].T
-                    near[ids[start:stop, None] == ids[None, start:stop]] = -2
+                    near[group[start:stop, None] == group[None, start:stop]] = -2
                     size = min(keep, stop - start - 1)
                     best = np.argpartition(-near, size - 1, axis=1)[:, :size]
+                    near = np.take_along_axis(near, best, 1)
+                    outside = near > -2
                     owner.append(ids[start:stop])
-                    other.append(ids[start:stop][best].ravel())
-                    cosine.append(np.take_along_axis(near, best, 1).ravel())
-                    count.append(np.full(stop - start, size))
+                    other.append(ids[start:stop][best][outside])
+                    cosine.append(near[outside])
+                    count.append(outside.sum(1))
             if owner:
                 entries = pa.StructArray.from_arrays(
                     [pa.array(np.concatenate(cosine), pa.float32()), pa.array(np.concatenate(other))],
@@ -89,39 +95,74 @@ def best_of(lists: DataFrame, keep: int) -> DataFrame:
     return (lists.groupBy("id").agg(F.slice(F.sort_array(every, asc=False), 1, keep).alias("near")))
 
 
-def plane_blocks(items: DataFrame, planes: int, tables: int, seed: int) -> DataFrame:
-    """(key, id, vec) once for each table: the key tells the label and the side of each plane."""
+def plane_blocks(items: DataFrame, planes: int, tables: int, seed: tuple[int, ...]) -> DataFrame:
+    """(key, id, grp, vec) once for each table: the key tells the label and the side of each plane."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             unit = matrix(batch.column("vec"), np.float32)
             for table in range(tables):
-                normal = np.random.default_rng([seed, table]).standard_normal((unit.shape[1], planes))
+                normal = np.random.default_rng([*seed, table]).standard_normal((unit.shape[1], planes))
                 side = (unit @ normal.astype(np.float32) > 0) @ (1 << np.arange(planes, dtype=np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(unit), table)), batch.column("label"), pa.array(side),
-                     batch.column("id"), batch.column("vec")], ["table", "label", "side", "id", "vec"])
+                     batch.column("id"), batch.column("grp"), batch.column("vec")],
+                    ["table", "label", "side", "id", "grp", "vec"])
 
-    return (items.select("id", "label", "vec")
-                 .mapInArrow(work, "table long, label long, side long, id long, vec array<float>")
-                 .select(F.xxhash64("table", "label", "side").alias("key"), "id", "vec"))
+    return (items.select("id", "label", "grp", "vec")
+                 .mapInArrow(work, "table long, label long, side long, id long, grp long, vec array<float>")
+                 .select(F.xxhash64("table", "label", "side").alias("key"), "id", "grp", "vec"))
 
 
-def neighbour_lists(items: DataFrame, keep: int, tables: int, rounds: int, seed: int) -> DataFrame:
-    """(id, near) after ``rounds`` joins of neighbours of neighbours."""
+def neighbour_lists(items: DataFrame, keep: int, tables: int, rounds: int, seed: tuple[int, ...],
+                    known: DataFrame | None = None) -> DataFrame:
+    """(id, near) after ``rounds`` joins of neighbours of neighbours.
+
+    ``items`` is (id, label, grp, vec); lists hold vectors of other groups only. ``known`` is
+    (id, near) of neighbours in the own group: they lead to others but are not listed.
+    """
     planes = max(0, round(math.log2(max(items.count(), 1) / CHUNK)))
     lists = stored(best_of(local_join(plane_blocks(items, planes, tables, seed), keep), keep), "neighbours")
     for _ in range(rounds):
-        ties = lists.select("id", F.explode("near.other").alias("other"))
+        ties = (lists if known is None else lists.union(known)).select("id", F.explode("near.other").alias("other"))
         meet = (ties.select(F.col("id").alias("key"), F.col("other").alias("id"))
                     .union(ties.select(F.col("other").alias("key"), "id"))
                     .union(lists.select(F.col("id").alias("key"), "id")).distinct())
-        found = local_join(meet.join(items.select("id", "vec"), "id").select("key", "id", "vec"), keep)
+        found = local_join(meet.join(items.select("id", "grp", "vec"), "id").select("key", "id", "grp", "vec"), keep)
         lists = stored(best_of(lists.union(found), keep), "neighbours")
     return lists
 
 
+def likely_links(near: DataFrame, threshold: float) -> DataFrame:
+    """(src, dst) of listed neighbours at the threshold, with a little slack for single precision;
+    the groups are compared in double precision."""
+    return (near.select(F.col("id").alias("src"), F.explode("near").alias("near"))
+                .where(F.col("near.cosine") >= threshold - SLACK).select("src", F.col("near.other").alias("dst")))
+
+
+def links_past_full_lists(items: DataFrame, near: DataFrame, edges: DataFrame, threshold: float, keep: int,
+                          tables: int, rounds: int, seed: int) -> DataFrame:
+    """``edges`` and those between its components that lists full of links had no room for.
+
+    A list with room holds all links of its vector, so only vectors with full lists are searched.
+    """
+    full = stored(near.where((F.size("near") >= keep) & F.forall("near", lambda n: n["cosine"] >= threshold - SLACK)),
+                  "full-lists")
+    search = 0
+    while not full.isEmpty():
+        search += 1
+        groups = connected_components(edges, "src", "dst").select(F.col("node").alias("id"), F.col("component").alias("grp"))
+        crowded = stored(full.select("id").join(items.select("id", "label", "vec"), "id").join(groups, "id")
+                             .select("id", "label", "grp", "vec"), "crowded-vectors")
+        lists = neighbour_lists(crowded, keep, tables, rounds, (seed, search), full)
+        new = stored(likely_links(lists, threshold), "further-links")
+        if new.isEmpty():
+            break
+        edges = edges.union(new)
+    return edges
+
+
 def cosine_at_least(threshold: float):
     def compare(a: pa.Table, b: pa.Table) -> np.ndarray:
         x, y = (matrix(t.column("vec").combine_chunks()) for t in (a, b))
@@ -174,13 +215,13 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     def attach(groups: DataFrame) -> DataFrame:
         return groups.join(items, "id").select("id", "grp", "copies", F.lit(1).alias("weight"), "vec")
 
+    searched = items.select("id", "label", F.col("id").alias("grp"), "vec")
     edges = None
     for attempt in range(attempts):
-        near = neighbour_lists(items, keep, tables << attempt, rounds + attempt, attempt)
-        # A little slack for single precision; the groups are compared in double precision.
-        new = (near.select(F.col("id").alias("src"), F.explode("near").alias("near"))
-                   .where(F.col("near.cosine") >= threshold - 1e-4).select("src", F.col("near.other").alias("dst")))
-        edges = new if edges is None else edges.union(new)
+        more = tables << attempt, rounds + attempt
+        near = neighbour_lists(searched, keep, *more, (attempt, 0))
+        new = likely_links(near, threshold)
+        edges = links_past_full_lists(items, near, new if edges is None else edges.union(new), threshold, keep, *more, attempt)
         linked = stored(linked_classes(edges, attach, cosine_at_least(threshold), 2000), "linked-vectors")
         if found_share(items, linked, threshold, audit) >= recall:
             break

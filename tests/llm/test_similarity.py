@@ -66,3 +66,20 @@ def test_similar_vectors(spark):
     found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in neighbours.similar_vectors(vectors).collect()}
     assert found == classes(unit, links) | {i: (0, i) for i, _, _ in odd}
     assert neighbours.similar_vectors(vectors.limit(0)).count() == 0
+
+
+def test_links_between_tight_clusters(spark):
+    # Made-up clusters on an arc: each vector has its 7 nearest in its own cluster, and each
+    # cluster is linked with the next one only.
+    rng = np.random.default_rng(8)
+    rows = []
+    for arc in range(6):
+        a, b = np.linalg.qr(rng.standard_normal((16, 2)))[0].T
+        for cluster in range(5):
+            middle = np.cos(0.15 * cluster) * a + np.sin(0.15 * cluster) * b
+            rows += [(len(rows) + i, (middle + 0.001 * rng.standard_normal(16)).astype("f4").tolist(), 0) for i in range(8)]
+    unit = {i: np.array(v, float) / np.linalg.norm(v) for i, v, _ in rows}
+    links = [(a, b) for a in unit for b in unit if a < b and unit[a] @ unit[b] >= 0.98]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in neighbours.similar_vectors(vectors).collect()}
+    assert found == classes(unit, links)
