@@ -8,9 +8,11 @@ make up groups. A list full of links may hide further ones. Vectors with such
 lists look for neighbours outside their group until no groups merge, and each
 group is at last compared as a whole.
 
-The result is audited: a bounded sample of vectors is compared with all
-others, and while too few of its links were found, the search goes on with
-more planes and rounds.
+The result is audited in two ways. A bounded sample of vectors is compared with
+all others, each group counting alike. And the search is given twins of sampled
+vectors, just similar enough to be linked, so that losses show even where the
+sample holds no link. While too few links were found, the search goes on with
+more planes and rounds; if they never suffice, it fails.
 """
 
 from __future__ import annotations
@@ -172,7 +174,9 @@ def cosine_at_least(threshold: float):
 
 
 def found_share(items: DataFrame, linked: DataFrame, threshold: float, sample: int) -> float:
-    """Share of the links of about ``sample`` vectors that the search found, by comparing them with all."""
+    """Mean share of its links that the search found for each of about ``sample`` vectors, by comparing
+    them with all. A vector weighs the less the more others it is linked with, so that each group
+    counts alike, however large. 1 if the sample holds no link."""
     chosen = hashed_sample(items, "id", sample).select("id", "label", "vec").toArrow()
     if not chosen.num_rows:
         return 1.0
@@ -180,18 +184,38 @@ def found_share(items: DataFrame, linked: DataFrame, threshold: float, sample: i
     ids = chosen.column("id").to_numpy()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(ids), np.int64)
+        links, others = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
         for batch in batches:
             near = query @ matrix(batch.column("vec")).T >= threshold
             near &= label[:, None] == batch.column("label").to_numpy()
             near &= ids[:, None] != batch.column("id").to_numpy()
-            total += near @ batch.column("copies").to_numpy()
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total)], ["id", "links"])
-
-    true = (items.select("id", "label", "copies", "vec").mapInArrow(work, "id long, links long")
-                 .groupBy("id").agg(F.sum("links").alias("links")).where("links > 0"))
-    row = true.join(linked, "id", "left").agg(F.sum("links").alias("links"), F.sum("n_links").alias("found")).first()
-    return (row["found"] or 0) / row["links"] if row["links"] else 1.0
+            links += near @ batch.column("copies").to_numpy()
+            others += near.sum(1)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links), pa.array(others)], ["id", "links", "others"])
+
+    true = (items.select("id", "label", "copies", "vec").mapInArrow(work, "id long, links long, others long")
+                 .groupBy("id").agg(F.sum("links").alias("links"), F.sum("others").alias("others")).where("links > 0"))
+    weight = 1 / (F.col("others") + 1)
+    share = F.coalesce("n_links", F.lit(0)) / F.col("links")
+    found = true.join(linked, "id", "left").agg((F.sum(share * weight) / F.sum(weight)).alias("found")).first()["found"]
+    return 1.0 if found is None else found
+
+
+def twins_of(items: DataFrame, threshold: float, sample: int) -> DataFrame:
+    """(id, label, vec) of made-up vectors, each with a cosine of ``threshold`` to one of about
+    ``sample`` items, in a random direction from it. Their ids are in no item."""
+    rng = np.random.default_rng(7)
+    rows = []
+    for row in hashed_sample(items, "id", sample).select("id", "label", "vec").orderBy("id").toLocalIterator():
+        unit = np.array(row["vec"], float)
+        unit /= np.linalg.norm(unit)
+        aside = rng.standard_normal(len(unit))
+        aside -= (aside @ unit) * unit
+        if len(unit) > 1:
+            unit = threshold * unit + math.sqrt(max(0, 1 - threshold ** 2)) * aside / np.linalg.norm(aside)
+        rows.append((int(rng.integers(-1 << 63, (1 << 63) - 1)), row["label"], unit.tolist()))
+    taken = {r["id"] for r in items.where(F.col("id").isin([r[0] for r in rows])).select("id").collect()} if rows else ()
+    return items.sparkSession.createDataFrame([r for r in rows if r[0] not in taken], "id long, label long, vec array<float>")
 
 
 def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
@@ -203,6 +227,7 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     precision, is ``threshold`` or more. Null, empty and zero vectors and those with null or
     non-finite components are linked with nothing. Vectors must be of one length for each
     label. Equal vectors are one item; rows without id have no component and are kept.
+    Raises RuntimeError if ``attempts`` searches do not find the share ``recall`` of the links.
     """
     rows = stored(vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("long").alias("label"),
                                  F.col(vector_col).cast("array<float>").alias("vec"))
@@ -215,16 +240,26 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     def attach(groups: DataFrame) -> DataFrame:
         return groups.join(items, "id").select("id", "grp", "copies", F.lit(1).alias("weight"), "vec")
 
-    searched = items.select("id", "label", F.col("id").alias("grp"), "vec")
-    edges = None
+    twins = stored(twins_of(items, threshold, audit), "twin-vectors")
+    n_twins = twins.count()
+    searched = items.select("id", "label", "vec").union(twins).select("id", "label", F.col("id").alias("grp"), "vec")
+    edges = twin_links = None
     for attempt in range(attempts):
         more = tables << attempt, rounds + attempt
         near = neighbour_lists(searched, keep, *more, (attempt, 0))
         new = likely_links(near, threshold)
+        of_twins = new.join(F.broadcast(twins.select(F.col("id").alias("src"))), "src", "left_semi")
+        twin_links = of_twins if twin_links is None else twin_links.union(of_twins)
+        # Twins may tie groups together here; they are no items, so the comparison of groups leaves them out.
         edges = links_past_full_lists(items, near, new if edges is None else edges.union(new), threshold, keep, *more, attempt)
         linked = stored(linked_classes(edges, attach, cosine_at_least(threshold), 2000), "linked-vectors")
-        if found_share(items, linked, threshold, audit) >= recall:
+        found = min(found_share(items, linked, threshold, audit),
+                    twin_links.select("src").distinct().count() / n_twins if n_twins else 1.0)
+        if found >= recall:
             break
+    else:
+        raise RuntimeError(f"the search found {found:.1%} of the links of sampled vectors, less than {recall:.1%}; "
+                           "more tables, rounds or attempts are needed")
     classes = items.join(linked, "id", "left").select(
         "label", "high", "low", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("class_id", "id").alias("component_id"))

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from tally.llm import neighbours, shingle_join
 
@@ -83,3 +84,21 @@ def test_links_between_tight_clusters(spark):
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
     found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in neighbours.similar_vectors(vectors).collect()}
     assert found == classes(unit, links)
+
+
+def test_lost_links_are_noticed(spark):
+    rng = np.random.default_rng(9)
+    # One large made-up group whose links were all found, and 20 pairs that were all lost.
+    middle = rng.standard_normal(16)
+    rows = [(i, 0, 1, (middle + 0.01 * rng.standard_normal(16)).tolist()) for i in range(200)]
+    for pair in range(20):
+        middle = rng.standard_normal(16)
+        rows += [(200 + 2 * pair + i, 0, 1, (middle + 0.01 * rng.standard_normal(16)).tolist()) for i in range(2)]
+    items = spark.createDataFrame(rows, "id long, label long, copies long, vec array<float>")
+    linked = spark.createDataFrame([(i, 199, 0) for i in range(200)], "id long, n_links long, class_id long")
+    assert neighbours.found_share(items, linked, 0.98, 500) < 0.1
+    # Without tables nothing can be found, and no two of these vectors are linked.
+    apart = spark.createDataFrame([(i, rng.standard_normal(16).tolist(), 0) for i in range(300)],
+                                  "vec_id long, embedding array<float>, label int")
+    with pytest.raises(RuntimeError, match="links of sampled vectors"):
+        neighbours.similar_vectors(apart, tables=0, rounds=0, attempts=1)
