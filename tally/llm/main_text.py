@@ -4,6 +4,10 @@ Every page scores its containers by the running text they hold and names the
 best one by its path of tags and classes, digits taken out. The pages of a
 host vote; each page is then read again, and its text is taken from the
 containers on the winning path, or from its own best one if it has none there.
+
+Forms, and elements whose names speak of menus, notices and the like, are left
+out unless they hold most of the page's text: a wrapper named "has-sidebar" or
+a form around the whole page is no menu.
 """
 
 from __future__ import annotations
@@ -26,9 +30,10 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 
 #: Elements that never hold the article's text.
 SKIPPED_TAGS = frozenset(
-    "head script style noscript template nav header footer aside form button select textarea iframe svg "
+    "head script style noscript template nav header footer aside button select textarea iframe svg "
     "object canvas dialog menu".split())
-#: Words in a class, id or role that mark menus, notices, adverts, comments and the like.
+#: Words in a class, id or role that mark menus, notices, adverts, comments and the like,
+#: or an element that merely holds or lacks one.
 SKIPPED_NAMES = frozenset(
     "ad ads advert advertisement adverts sponsor sponsored promo promotion nav navbar navigation menu breadcrumb "
     "breadcrumbs header masthead footer sidebar complementary banner cookie cookies consent gdpr notice popup modal "
@@ -51,6 +56,7 @@ class Page:
 
     def __init__(self, source: str):
         self.tag, self.path, self.parent = ["html"], ["html"], [0]
+        self.marked, self.weight = [False], [1.0]  # by name or as a form; what a character counts
         self.blocks: list[tuple[int, str, int]] = []  # container, text, characters in links
         self.open = [(0, False)]  # container and whether it is skipped
         self._parts: list[str] = []
@@ -71,6 +77,19 @@ class Page:
                         at = end.start() if end else len(source)
         self._text(source[at:])
         self._flush()
+        self._leave_out_marked()
+
+    def _leave_out_marked(self) -> None:
+        """Drop the blocks of marked containers that do not hold most of the page's text."""
+        held = [0.0] * len(self.tag)
+        for node, text, linked in self.blocks:
+            held[node] += self.weight[node] * max(0, len(text) - 2 * linked)
+        for node in range(len(held) - 1, 0, -1):
+            held[self.parent[node]] += held[node]
+        out = [False] * len(held)
+        for node in range(1, len(held)):
+            out[node] = out[self.parent[node]] or self.marked[node] and 2 * held[node] <= held[0]
+        self.blocks = [b for b in self.blocks if not out[b[0]]]
 
     def _text(self, text: str) -> None:
         if not self.open[-1][1]:
@@ -87,9 +106,10 @@ class Page:
 
     def _start(self, name: str, attributes: str) -> None:
         names = [next(filter(None, g), "").lower() for g in NAMES.findall(attributes)] if attributes else []
-        skipped = name in SKIPPED_TAGS or name not in ("article", "main") and any(
-            w in SKIPPED_NAMES for n in names for w in re.split("[^a-z]+", n))
-        if name in INLINE_TAGS and not skipped:
+        skipped, article = name in SKIPPED_TAGS, name in ("article", "main")
+        listed = [[w in SKIPPED_NAMES for w in re.findall("[a-z]+", part)] for n in names for part in n.split()]
+        named = any(map(any, listed))
+        if name in INLINE_TAGS and not skipped and not named:
             self._link |= name == "a"
             return
         self._flush()
@@ -105,6 +125,10 @@ class Page:
         self.parent.append(above)
         first = re.sub("[0-9]+", "", names[0].split()[0]) if names and names[0].split() else ""
         self.path.append(f"{self.path[above]}>{name}" + (f".{first}" if first else ""))
+        self.marked.append(name == "form" or named and not article)
+        # A name of listed words only, as "cookie-notice", says what the element is: its text counts little.
+        little = any(part and all(part) for part in listed)
+        self.weight.append(min(3, self.weight[above] * (0.1 if little else 3 if article else 1)))
         self.open.append((len(self.tag) - 1, hidden or skipped))
 
     def _close(self, name: str) -> None:
