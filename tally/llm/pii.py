@@ -7,9 +7,10 @@ without a country code, addresses written with "at"). Boosted trees judge each
 by its format and surroundings.
 
 The trees need no hand labels. In a bounded sample of documents, candidates
-equal to a strict span are positive; those that cut or overrun one, and those
-of other shapes, are negative; numbers of card length that only fail the check
-digit stay out, for nothing says what they are. Each kind gets the lowest
+equal to a strict span are positive, and so are strict spans rewritten into the
+looser formats; those that cut or overrun one, and those of other shapes, are
+negative. Numbers of card length that only fail the check digit and well-formed
+spans of the looser formats stay out, for nothing says what they are. Each kind gets the lowest
 threshold at which the held-out half of the sample keeps ``precision``.
 """
 
@@ -41,9 +42,22 @@ LOOSE = (
                r"(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[A-Za-z0-9-]{1,63}){1,8}"),
     re.compile(r"[0-9]{1,4}(?:\x20?\.\x20?[0-9]{1,4}){2,4}"),
     re.compile(r"[0-9]{4}(?:[\x20.-]?[0-9]{4}){2}[\x20.-]?[0-9]{1,7}|[0-9]{11,19}"),
-    re.compile(r"(?:\+|00)?[0-9]{0,3}[\x20.-]?\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-]?[0-9]{2,4}"),
+    re.compile(r"(?:\+|00)?(?:[0-9]{1,3}[\x20.-]?)?\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-]?[0-9]{2,4}"),
 )
 
+#: Well-formed spans of the looser formats; cards are told by their length.
+WELL_FORMED = {
+    0: re.compile(r"[A-Za-z0-9._%+-]+\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]+"
+                  r"(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[A-Za-z0-9-]+)*\x20?(?:\.|\(dot\)|\[dot\])\x20?[A-Za-z]{2,}"),
+    1: re.compile(r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?:\x20?\.\x20?(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})){3}"),
+    3: re.compile(r"(?:(?:\+|00)?[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{3}\)|[0-9]{3})[\x20.-][0-9]{3}[\x20.-]?[0-9]{4}"),
+}
+#: How strict spans are rewritten: what stands for "@" and ".", for the dots of an IP address,
+#: and around the last ten digits of a phone number.
+EMAIL_FORMS = ((" (at) ", " (dot) "), ("(at)", "(dot)"), (" [at] ", " [dot] "), ("[at]", "[dot]"), (" (at) ", "."), ("@", "[dot]"))
+IP_FORMS = (" . ", ". ")
+PHONE_FORMS = ("({}) {}-{}", "{}-{}-{}", "{}.{}.{}", "{} {} {}", "({}) {} {}")
+
 
 def luhn(digits: str) -> bool:
     odd = sum(map(int, digits[-1::-2]))
@@ -103,8 +117,30 @@ def label(text: str, span: tuple[int, int, int], strict: list[tuple[int, int, in
     if span in strict:
         return 1
     start, kind, end = span
-    touches = any(start < b and a < end for a, _, b in strict)
-    return -1 if kind == 2 and not touches and 12 <= len(digits_of(text[start:end])) <= 19 else 0
+    if any(start < b and a < end for a, _, b in strict):
+        return 0
+    if kind == 2:
+        return -1 if 12 <= len(digits_of(text[start:end])) <= 19 else 0
+    return -1 if WELL_FORMED[kind].fullmatch(text, start, end) else 0
+
+
+def rewritten(text: str, span: tuple[int, int, int]) -> tuple[str, tuple[int, int, int]] | None:
+    """A strict span in one of the looser formats, with its surroundings, if it has one."""
+    start, kind, end = span
+    old = text[start:end]
+    if kind == 0:
+        at, dot = EMAIL_FORMS[start % len(EMAIL_FORMS)]
+        name, host = old.split("@", 1)
+        new = name + at + host.replace(".", dot)
+    elif kind == 1:
+        new = old.replace(".", IP_FORMS[start % len(IP_FORMS)])
+    elif kind == 3 and len(number := digits_of(old)) > 10:
+        new = PHONE_FORMS[start % len(PHONE_FORMS)].format(number[-10:-7], number[-7:-4], number[-4:])
+    else:
+        return None
+    before = text[max(0, start - 12):start]
+    around, moved = before + new + text[end:end + 12], (len(before), kind, len(before) + len(new))
+    return (around, moved) if moved in candidates(around) else None
 
 
 class SpanJudge:
@@ -150,6 +186,7 @@ def train_judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         for text in texts_of(texts):
             strict = strict_spans(text)
             rows += [[label(text, c, strict), *features(text, *c)] for c in candidates(text)]
+            rows += [[1, *features(new[0], *new[1])] for c in strict if (new := rewritten(text, c))]
         flat = np.array([v for r in rows for v in r], np.int32)
         return [ragged(flat, [len(r) for r in rows], pa.int32())]
 
