@@ -20,7 +20,8 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tally.llm.batches import map_texts, ragged, texts_of
 from tally.llm.boosting import BoostedTrees
@@ -180,19 +181,26 @@ class SpanJudge:
 
 def train_judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_docs: int = 20_000,
                 max_candidates: int = 50_000, precision: float = 0.98) -> SpanJudge:
-    """Fit on the candidates of about ``sample_docs`` documents, ``max_candidates`` at most."""
+    """Fit on the candidates of about ``sample_docs`` documents, ``max_candidates`` at most: as many
+    of each kind, chosen by a hash of document and position, so that the order of files is no matter."""
     def work(ids: pa.Array, texts: pa.Array) -> list:
-        rows = []
-        for text in texts_of(texts):
+        rows, where = [], []
+        for doc, text in zip(ids.to_pylist(), texts_of(texts)):
             strict = strict_spans(text)
-            rows += [[label(text, c, strict), *features(text, *c)] for c in candidates(text)]
-            rows += [[1, *features(new[0], *new[1])] for c in strict if (new := rewritten(text, c))]
+            found = candidates(text)
+            changed = [(c, new) for c in strict if (new := rewritten(text, c))]
+            rows += [[label(text, c, strict), *features(text, *c)] for c in found]
+            rows += [[1, *features(new[0], *new[1])] for _, new in changed]
+            where += [(doc, *c[:2]) for c in [*found, *(c for c, _ in changed)]]
         flat = np.array([v for r in rows for v in r], np.int32)
-        return [ragged(flat, [len(r) for r in rows], pa.int32())]
+        return [*(pa.array([w[i] for w in where], pa.int64()) for i in range(3)),
+                ragged(flat, [len(r) for r in rows], pa.int32())]
 
     sample = hashed_sample(docs.select(id_col, text_col), id_col, sample_docs)
-    rows = sorted(r["x"] for r in map_texts(sample, id_col, text_col, "x array<int>", work)
-                  .limit(max_candidates).collect())
+    by_hash = Window.partitionBy("kind").orderBy(F.xxhash64("id", "start"), "x")
+    rows = sorted(r["x"] for r in map_texts(sample, id_col, text_col, "id long, start long, kind long, x array<int>", work)
+                  .withColumn("place", F.row_number().over(by_hash))
+                  .where(F.col("place") <= max_candidates // len(KINDS)).select("x").collect())
     table = np.array(rows, np.int64) if rows else np.zeros((0, 2), np.int64)
     known = table[table[:, 0] >= 0]
     known = known[np.random.default_rng(3).permutation(len(known))]
