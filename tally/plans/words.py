@@ -17,7 +17,7 @@ from tally.operators.graph import connected_components
 from tally.operators.ordering import positions_in_group
 from tally.operators.ranking import top_k_per_group
 from tally.session import materialized
-from tally.sources.tables import load_table, read_lines, read_text, utc_day
+from tally.sources.tables import load_table, read_lines, read_text, utc_day, utc_month
 
 
 def word_count_corpus(spark: SparkSession, root: str) -> DataFrame:
@@ -293,3 +293,67 @@ def shared_line_file_groups(spark: SparkSession, root: str, min_chars: int = 40)
     return (comps.join(sizes, "component")
             .select(F.col("node").alias("file_id"), F.col("component").alias("cluster_id"),
                     "cluster_size"))
+
+
+def rising_words_by_month(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The ``k`` words of each month whose share of all its tokens grew most since the
+    calendar month before. Words new to a month grew from 0; a month after one
+    without tokens has no rows.
+
+    Each month's counts are also sent to the month after as its previous counts, so
+    both meet in one aggregation instead of a join of the vocabulary with itself.
+    """
+    month = utc_month("landed_at").alias("month")
+    lines = read_text(spark, root, ("landed_at",)).select(month, "line")
+    counts = materialized(word_count(lines, ["month"]))
+    totals = counts.groupBy("month").agg(F.sum("n").alias("_total"))
+    before = totals.select(F.add_months("month", 1).alias("month"), F.col("_total").alias("_previous_total"))
+    zero = F.lit(0).cast("long")
+    both = (counts.select("month", "word", "n", zero.alias("previous_n"))
+            .unionByName(counts.select(F.add_months("month", 1).alias("month"), "word", zero.alias("n"),
+                                       F.col("n").alias("previous_n")))
+            .groupBy("month", "word").agg(F.sum("n").alias("n"), F.sum("previous_n").alias("previous_n")))
+    growth = F.col("n") / F.col("_total") - F.col("previous_n") / F.col("_previous_total")
+    grown = (both.join(totals.join(before, "month"), "month")
+             .select("month", "word", "n", "previous_n", growth.alias("growth")).where(F.col("growth") > 0))
+    ranked = top_k_per_group(grown, ["month"], [F.col("growth").desc(), F.col("word").asc()], k)
+    return ranked.select("month", F.col("rank").cast("int"), "word", "n", "previous_n", "growth")
+
+
+def team_of(folder) -> F.Column:
+    """The second part of a folder's path: ``/data/<team>/...``; null if there is none."""
+    parts = F.split(folder, "/")
+    return F.get(parts, F.lit(2))
+
+
+def text_volume_by_team(spark: SparkSession, root: str) -> DataFrame:
+    """Files, lines, tokens and distinct words per month, team and folder (level 3), with
+    subtotals per month and team (2), per month (1) and in all (0).
+
+    The lines are read once, into counts per file and word, where a null word stands for
+    the lines. A rollup then adds these up for every level at once; distinct files and
+    words are counted by grouping on them before the totals.
+    """
+    lines = read_text(spark, root, ("dir", "landed_at"))
+    words = F.concat(F.transform(tokens(F.coalesce("line", F.lit(""))), lambda t: F.struct(t.alias("word"))),
+                     F.array(F.struct(F.lit(None).cast("string").alias("word"))))
+    counts = materialized(
+        lines.select("file_id", "dir", utc_month("landed_at").alias("month"), F.inline(words))
+             .groupBy("month", "dir", "file_id", "word").agg(F.count(F.lit(1)).alias("n"))
+             .withColumn("team", team_of("dir")))
+    is_word = F.col("word").isNotNull()
+    # A null team is a team of its own, told from a subtotal by the level.
+    level = (3 - F.bit_count(F.grouping_id())).alias("level")
+    rows = counts.withColumn("_team", F.struct("team"))
+    keys = ["level", "month", "_team", "dir"]
+    volume = (rows.rollup("month", "_team", "dir")
+              .agg(level, F.count_if(~is_word).alias("n_files"),
+                   F.sum(F.when(~is_word, F.col("n")).otherwise(0)).alias("n_lines"),
+                   F.sum(F.when(is_word, F.col("n")).otherwise(0)).alias("n_tokens")))
+    distinct = (rows.where(is_word).groupBy("month", "_team", "dir", "word").agg(F.lit(1).alias("_one"))
+                .rollup("month", "_team", "dir").agg(level, F.count_distinct("word").alias("n_words")))
+    same = [volume[c].eqNullSafe(distinct[c]) for c in keys]
+    return (volume.join(distinct, same, "left").where(volume["n_lines"] > 0)
+            .select(volume["level"].cast("int").alias("level"), volume["month"], volume["_team.team"].alias("team"),
+                    volume["dir"], "n_files", "n_lines", "n_tokens",
+                    F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words")))

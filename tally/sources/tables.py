@@ -107,3 +107,8 @@ def utc_day(ts) -> F.Column:
     col = F.col(ts) if isinstance(ts, str) else ts
     return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"),
                                         col.cast("timestamp_ntz")))
+
+
+def utc_month(ts) -> F.Column:
+    """First day of a timestamp's UTC calendar month."""
+    return F.trunc(utc_day(ts), "month")
