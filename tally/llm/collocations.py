@@ -85,7 +85,7 @@ def part_starts(leaves: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def leaf_rows(docs: DataFrame, bounds: np.ndarray) -> DataFrame:
     """Counted suffixes, one row for each range that a slice of texts has leaves in."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 4 << 20):
+        for part in slices(batches, "text", 2 << 20):
             every, words, row = suffixes(part.column("text"), part.column("lang"))
             if not len(row):
                 continue
@@ -191,7 +191,7 @@ def mostly_in_longer(nodes: DataFrame, percent: int) -> DataFrame:
     return (nodes.join(longest, "path").where(100 * _exact("longer") >= percent * _exact("n")).select("path"))
 
 
-def collocations(docs: DataFrame, top: int = 2000, least: int = 30, percent: int = 80, group_words: int = 1 << 20,
+def collocations(docs: DataFrame, top: int = 2000, least: int = 30, percent: int = 80, group_words: int = 1 << 19,
                  text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The ``top`` phrases of 2 to 4 words of each language: (lang, rank, phrase, a, l, r, n, score).
 
