@@ -17,7 +17,8 @@ from tally.operators.graph import connected_components
 from tally.operators.ordering import positions_in_group
 from tally.operators.ranking import top_k_per_group
 from tally.session import materialized
-from tally.sources.tables import load_table, read_lines, read_text, utc_day, utc_month
+from tally.sources.tables import (
+    distinct_lines, load_table, read_lines, read_text, utc_day, utc_month, visible_files)
 
 
 def word_count_corpus(spark: SparkSession, root: str) -> DataFrame:
@@ -201,22 +202,25 @@ def vocabulary_growth_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def file_text_stats(spark: SparkSession, root: str) -> DataFrame:
     """Lines, blank lines, tokens, code points, longest line and CR endings per file."""
-    lines = read_text(spark, root, ())
-    t = token_count("line")
-    chars = F.coalesce(char_length("line"), F.lit(0))
-    return (lines.groupBy("file_id")
+    files = visible_files(load_table(spark, root, "input_files")).select("file_id")
+    # The figures are taken at the scan: the text itself is not shuffled.
+    lines = distinct_lines(load_table(spark, root, "text_lines"), token_count("line").alias("t"),
+                           F.coalesce(char_length("line"), F.lit(0)).alias("chars"),
+                           F.coalesce(F.col("line").endswith("\r"), F.lit(False)).alias("cr"))
+    return (lines.join(files, "file_id").groupBy("file_id")
             .agg(F.count(F.lit(1)).alias("n_lines"),
-                 F.count_if(t == 0).alias("n_blank"),
-                 F.sum(t).cast("long").alias("n_tokens"),
-                 F.sum(chars).cast("long").alias("n_chars"),
-                 F.max(chars).cast("int").alias("max_line_chars"),
-                 F.count_if(F.coalesce(F.col("line").endswith("\r"), F.lit(False))).alias("n_cr")))
+                 F.count_if(F.col("t") == 0).alias("n_blank"),
+                 F.sum("t").cast("long").alias("n_tokens"),
+                 F.sum("chars").cast("long").alias("n_chars"),
+                 F.max("chars").cast("int").alias("max_line_chars"),
+                 F.count_if("cr").alias("n_cr")))
 
 
 def longest_lines_per_folder(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` longest non-null lines of each folder by code points."""
-    lines = (read_text(spark, root).where(F.col("line").isNotNull())
-             .select("dir", "file_id", "line_no", char_length("line").cast("int").alias("chars")))
+    files = visible_files(load_table(spark, root, "input_files")).select("file_id", "dir")
+    lines = (distinct_lines(load_table(spark, root, "text_lines").where(F.col("line").isNotNull()),
+                            char_length("line").cast("int").alias("chars")).join(files, "file_id"))
     ranked = top_k_per_group(lines, ["dir"],
                              [F.col("chars").desc(), F.col("file_id"), F.col("line_no")], k)
     return ranked.select("dir", F.col("rank").cast("int"), "file_id", "line_no", "chars")

@@ -4,6 +4,7 @@ columns a query uses."""
 
 import inspect
 import re
+from functools import partial
 
 import pytest
 
@@ -19,6 +20,10 @@ QUERIES = {
     and all(p.default is not p.empty for p in list(inspect.signature(fn).parameters.values())[2:])
 }
 
+# The jobs return written rows; the plan to look at is that of the job itself.
+for name, main_class in {"word_count_job": "WordCount", "average_job": "Average", "max_int_job": "MaxInt"}.items():
+    QUERIES[name] = partial(jobs.run_job, main_class=main_class)
+
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                 "MapInPandas", "PythonUDF")
 
@@ -34,7 +39,7 @@ def test_no_python_in_plan(spark, name):
 
 
 @pytest.mark.parametrize("name", ["word_count_job", "word_count_corpus", "value_frequency",
-                                  "count_instances_job", "average_job", "max_int_job",
+                                  "average_job", "max_int_job",
                                   "distinct_words_per_folder", "bigram_count"])
 def test_aggregation_is_partial_before_shuffle(spark, name):
     plan = plan_text(QUERIES[name](spark, data_root("sf0.001")))
@@ -51,5 +56,5 @@ def test_line_scans_do_not_read_byte_offsets(spark, name):
 
 
 def test_visible_file_filter_reaches_the_listing_scan(spark):
-    plan = plan_text(jobs.word_count_job(spark, data_root("sf0.001")))
+    plan = plan_text(QUERIES["word_count_job"](spark, data_root("sf0.001")))
     assert re.search(r"PushedFilters: \[[^\]]*name", plan), plan

@@ -56,6 +56,17 @@ def test_distinct_values_keep_the_trailing_tab_in_numeric_order(spark, tmp_path)
         assert values == sorted(values)
 
 
+def test_a_job_writes_its_text_and_what_failed(spark, tmp_path):
+    root, out = data_root("sf0.01"), str(tmp_path / "means")
+    rows = jobs.run_and_write(spark, root, "AverageOld", out).collect()
+    assert folder_texts(f"{out}/text") == {r["dir"]: [f"Average\t{r['mean']}"] for r in rows} and rows
+    failed = {r["dir"] for r in spark.read.parquet(f"{out}/failures").collect()}
+    read = {r["dir"] for r in read_numbers(spark, root).select("dir").distinct().collect()}
+    assert failed == read - {r["dir"] for r in rows}
+    with pytest.raises(Exception, match="(?i)exists"):
+        jobs.run_and_write(spark, root, "AverageOld", out)
+
+
 def test_failures_name_the_offending_lines(spark, tmp_path):
     lines = read_numbers(spark, data_root("sf0.01"))
     out = str(tmp_path / "failures")
