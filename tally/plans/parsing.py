@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tally.functions.numbers import parse_double, parse_int, parse_int_whole, parse_long
 from tally.functions.text import first_token, has_token
 from tally.operators.counting import token_rows
+from tally.session import scratch_path
 from tally.sources.tables import read_numbers, read_text
 
 
@@ -66,16 +67,20 @@ def quarantine_flags(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         ok(parse_double("line").isNotNull()).alias("double_ok"))
 
 
-def number_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Read number lines failing at least one parsing rule, with all five flags."""
+def write_quarantine(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write the read number lines that fail at least one parsing rule, with all five flags,
+    as the new table at ``path``, and return it."""
     flags = quarantine_flags(read_numbers(spark, root, ()))
-    return flags.where(~(F.col("has_token") & F.col("long_ok") & F.col("int_ok")
-                         & F.col("whole_int_ok") & F.col("double_ok")))
+    bad = flags.where(~(F.col("has_token") & F.col("long_ok") & F.col("int_ok")
+                        & F.col("whole_int_ok") & F.col("double_ok")))
+    bad.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(bad.schema).parquet(path)
 
 
-def write_quarantine(spark: SparkSession, root: str, path: str) -> None:
-    """Write the quarantine as its own table; refuses to overwrite."""
-    number_line_quarantine(spark, root).write.mode("errorifexists").parquet(path)
+def number_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine of the tables' number lines, written to a fresh table under the
+    session's checkpoint root."""
+    return write_quarantine(spark, root, scratch_path(spark, "quarantine"))
 
 
 # The rule each submittable number job applies to every line it reads.

@@ -16,7 +16,7 @@ from tally.operators.distinct import estimated_distinct
 from tally.operators.graph import connected_components
 from tally.operators.ordering import positions_in_group
 from tally.operators.ranking import top_k_per_group
-from tally.session import materialized
+from tally.session import materialized, scratch_path
 from tally.sources.tables import (
     distinct_lines, load_table, read_lines, read_text, utc_day, utc_month, visible_files)
 
@@ -101,13 +101,13 @@ def word_document_frequency(spark: SparkSession, root: str) -> DataFrame:
                  F.sum("n").alias("n")))
 
 
-def inverted_index(spark: SparkSession, root: str) -> DataFrame:
-    """Per token, the ascending list of visible files containing it.
+def file_lists(lines: DataFrame) -> DataFrame:
+    """(word, file_ids): per token of ``lines``, the ascending list of files containing it.
 
     (word, file_id) pairs are made distinct before grouping, so each list
     holds one entry per file, however frequent the word.
     """
-    pairs = token_rows(read_text(spark, root, ()), ["file_id"]).distinct()
+    pairs = token_rows(lines, ["file_id"]).distinct()
     return (pairs.groupBy("word")
             .agg(F.array_sort(F.collect_list("file_id")).alias("file_ids")))
 
@@ -130,6 +130,14 @@ def write_inverted_index(index: DataFrame, path: str) -> None:
           .write.mode("errorifexists").partitionBy("bucket").parquet(path))
 
 
+def inverted_index(spark: SparkSession, root: str) -> DataFrame:
+    """The inverted index of the tables' text lines, written to a fresh table under the
+    session's checkpoint root."""
+    path = scratch_path(spark, "inverted-index")
+    write_inverted_index(file_lists(read_text(spark, root, ())), path)
+    return spark.read.parquet(path).select("word", "file_ids")
+
+
 def lookup_word(spark: SparkSession, path: str, word: str) -> DataFrame:
     """Files containing ``word``, reading only that word's bucket."""
     bucket_df = spark.range(1).select(index_bucket(F.lit(word)).alias("b"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tally.plans import jobs, parsing, words
-from tally.sources.tables import read_numbers
+from tally.sources.tables import read_numbers, read_text
 from tests.conftest import data_root
 
 
@@ -80,7 +80,7 @@ def test_failures_name_the_offending_lines(spark, tmp_path):
 
 def test_inverted_index_lookup_reads_one_bucket(spark, tmp_path):
     root = data_root("sf0.01")
-    index = words.inverted_index(spark, root)
+    index = words.file_lists(read_text(spark, root, ()))
     out = str(tmp_path / "index")
     words.write_inverted_index(index, out)
     probe = index.orderBy(F.size("file_ids").desc()).first()
