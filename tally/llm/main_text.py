@@ -39,6 +39,11 @@ SKIPPED_NAMES = frozenset(
     "breadcrumbs header masthead footer sidebar complementary banner cookie cookies consent gdpr notice popup modal "
     "overlay newsletter subscribe subscription signup share sharing social related recommended comment comments "
     "respond replies disqus pagination pager widget toolbar".split())
+#: Words that name reader comments, and words beside them that speak of the page: that it has
+#: or takes comments, or is filed under that word.
+COMMENT_NAMES = frozenset("comment comments commentlist respond replies disqus".split())
+STATE_NAMES = frozenset("has have no with without show hide open opened closed on off enabled disabled allow "
+                        "type category tag".split())
 RAW_TAGS = frozenset("script style textarea template noscript iframe title".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE_TAGS = frozenset(
@@ -106,8 +111,11 @@ class Page:
 
     def _start(self, name: str, attributes: str) -> None:
         names = [next(filter(None, g), "").lower() for g in NAMES.findall(attributes)] if attributes else []
-        skipped, article = name in SKIPPED_TAGS, name in ("article", "main")
-        listed = [[w in SKIPPED_NAMES for w in re.findall("[a-z]+", part)] for n in names for part in n.split()]
+        article = name in ("article", "main")
+        parts = [re.findall("[a-z]+", part) for n in names for part in n.split()]
+        listed = [[w in SKIPPED_NAMES for w in part] for part in parts]
+        skipped = name in SKIPPED_TAGS or not article and any(
+            not COMMENT_NAMES.isdisjoint(part) and STATE_NAMES.isdisjoint(part) for part in parts)
         named = any(map(any, listed))
         if name in INLINE_TAGS and not skipped and not named:
             self._link |= name == "a"
