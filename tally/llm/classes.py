@@ -32,6 +32,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_bounded_broadcast(small: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """``small``, a stored table of a few numbers a row, marked for broadcast if it has ``max_rows``
+    at most (some 30 MB as a hash table), so that the texts joined with it stay where they are.
+    A larger one is joined by a shuffle."""
+    return F.broadcast(small) if small.count() <= max_rows else small
+
+
 def spanning(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Edges from one member of each cluster of a boolean matrix to all others."""
     new_a, new_b = linked.any(1), linked.any(0)

@@ -27,7 +27,8 @@ from tally.session import scratch_path
 from tally.sources.tables import load_table
 
 DIMENSIONS, BITS = 4, 10
-TOKENIZED = "id long, curve long, spread long, ids array<int>"
+#: ``ids`` holds little-endian integers of ``width`` bytes: two, if they fit, halve what is written and shuffled.
+TOKENIZED = "id long, curve long, spread long, width int, ids binary"
 PIECES = "doc_id long, start long, ids array<int>, doc_tokens long, sequence_id long, offset long"
 
 
@@ -118,9 +119,13 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
             ids = np.insert(ids, ends, end_id)
             doc = part.column("id")
             spread = mix(doc.fill_null(-1).to_numpy().view(np.uint64)).view(np.int64)
+            width = 2 if ids.max() < 1 << 16 else 4
+            stops = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]).astype(np.int64) * width
+            body = pa.Array.from_buffers(pa.large_binary(), len(doc), [
+                None, pa.py_buffer(stops), pa.py_buffer(ids.astype(f"<u{width}"))]).cast(pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [doc, pa.array(curve_keys(words)), pa.array(spread),
-                 ragged(ids, np.diff(ends, prepend=0) + 1, pa.int32())], ["id", "curve", "spread", "ids"])
+                [doc, pa.array(curve_keys(words)), pa.array(spread), pa.array(np.full(len(doc), width, np.int32)), body],
+                ["id", "curve", "spread", "width", "ids"])
 
     return docs.mapInArrow(work, TOKENIZED)
 
@@ -159,17 +164,16 @@ def pack(tokenized: DataFrame, size: int, partitions: int) -> DataFrame:
                 doc, start, length, total, sequence, offset = zip(*out)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc, pa.int64()), pa.array(start, pa.int64()),
-                     ragged(np.concatenate(bodies), length, pa.int32()), pa.array(total, pa.int64()),
+                     ragged(np.concatenate(bodies, dtype=np.int32, casting="unsafe"), length, pa.int32()),
+                     pa.array(total, pa.int64()),
                      pa.array(sequence, pa.int64()), pa.array(offset, pa.int64())],
                     ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"])
 
         open_: list = []  # documents, or ends of them, that don't fill a sequence yet
         for batch in batches:
-            values = batch.column("ids")
-            flat = values.flatten().to_numpy(zero_copy_only=False)
-            first = np.concatenate([[0], np.cumsum(values.value_lengths().to_numpy(zero_copy_only=False))])
-            open_ += [(doc, 0, flat[a:b], int(b - a)) for doc, a, b in
-                      zip(batch.column("id").to_pylist(), first[:-1], first[1:])]
+            for doc, width, body in zip(batch.column("id").to_pylist(), batch.column("width").to_pylist(), batch.column("ids")):
+                ids = np.frombuffer(body.as_buffer(), f"<u{width}")
+                open_.append((doc, 0, ids, len(ids)))
             length = sum(len(d[2]) for d in open_)
             usable = length - length % size
             ready, left = [], []

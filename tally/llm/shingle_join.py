@@ -2,10 +2,10 @@
 
 Equal texts are one item from the start. Each item gets MinHash values in
 several sequences, the keys of an LSH forest: in every tree, items that share a
-longer prefix are more alike. Matching starts from the full key and shortens
-the prefix until a pair at the threshold is expected to meet in some tree with
-the target recall. All items under one prefix are tied to the smallest of
-them, so a crowded prefix costs one edge for each item, not one for each pair.
+longer prefix are more alike. Sampled texts are given made-up twins right at the
+threshold. Matching starts from the full key and shortens the prefix until enough
+of these twins meet in some tree. The items under one prefix are a subtree; all are
+tied to the smallest of them, so a crowded one costs an edge for each item, not for each pair.
 The groups that arise are then compared exactly.
 """
 
@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.batches import ragged, slices, small_batches, utf8_buffer
-from tally.llm.classes import linked_classes, stored
+from tally.llm.classes import linked_classes, stored, with_bounded_broadcast
 from tally.llm.hashing import Words, minhashes, mix, powers, shingles
+from tally.llm.samples import hashed_sample
 from tally.sources.tables import load_table
 
 
@@ -29,9 +30,49 @@ from tally.sources.tables import load_table
 DOCUMENT_WEIGHT = 800
 
 
-def prefix_length(trees: int, longest: int, threshold: float, recall: float) -> int:
-    """The longest prefix at which a pair at the threshold meets with the wanted probability."""
-    return next((n for n in range(longest, 1, -1) if 1 - (1 - threshold ** n) ** trees >= recall), 1)
+def twin_depths(texts: DataFrame, width: int, trees: int, longest: int, threshold: float) -> DataFrame:
+    """(depth): for each text, the longest prefix that it shares in some tree with a made-up twin.
+
+    A twin has as many of the text's shingles exchanged for new ones as ``threshold`` allows, or
+    one left out. Texts too short for either are only similar to equal ones and have no row.
+    """
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            values, first = shingles(Words(*utf8_buffer(part.column("text"))), width)
+            sets = []
+            for a, b in zip(first[:-1], first[1:]):
+                own = np.unique(values[a:b])
+                changed = int(len(own) * (1 - threshold) / (1 + threshold))
+                order = np.argsort(mix(own))
+                if changed:
+                    sets += [own, np.concatenate([own[order[changed:]], mix(own[order[:changed]] + np.uint64(1))])]
+                elif len(own) and len(own) - 1 >= threshold * len(own):
+                    sets += [own, own[order[1:]]]
+            if sets:
+                ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+                low = minhashes(np.concatenate(sets), ends, trees * longest).reshape(-1, 2, trees, longest)
+                depth = np.logical_and.accumulate(low[:, 0] == low[:, 1], axis=2).sum(2).max(1)
+                yield pa.RecordBatch.from_arrays([pa.array(depth.astype(np.int32))], ["depth"])
+
+    return texts.select("text").mapInArrow(work, "depth int")
+
+
+def recall_by_prefix(texts: DataFrame, width: int, trees: int, longest: int, threshold: float,
+                     sample: int) -> list[float]:
+    """Measured on about ``sample`` texts: the share of twins found with prefixes of 0, 1, ... ``longest``
+    hashes. All 1 if no text can have a similar one that differs."""
+    some = hashed_sample(texts, "id", sample).dropDuplicates(["text"])
+    counts = dict(twin_depths(some, width, trees, longest, threshold).groupBy("depth").count().collect())
+    total = sum(counts.values())
+    return [sum(n for d, n in counts.items() if d >= length) / total if total else 1.0 for length in range(longest + 1)]
+
+
+def prefix_length(found: list[float], recall: float) -> int:
+    """Shorten the prefix from its full length until the measured recall is reached; one hash at least."""
+    length = len(found) - 1
+    while length > 1 and found[length] < recall:
+        length -= 1
+    return length
 
 
 def signatures(docs: DataFrame, width: int, trees: int, prefix: int) -> DataFrame:
@@ -107,7 +148,7 @@ def jaccard_at_least(threshold: float, columns: int = 2048):
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8,
                       width: int = 5, trees: int = 12, longest: int = 8, recall: float = 0.995,
-                      block_weight: int = 2_000_000) -> DataFrame:
+                      sample: int = 2_000, block_weight: int = 2_000_000) -> DataFrame:
     """(doc_id, n_links, class_id, kept) of each document.
 
     ``n_links`` counts the other documents at ``threshold`` or more; a class holds all
@@ -118,7 +159,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = stored(signatures(texts, width, trees, prefix_length(trees, longest, threshold, recall)), "signatures")
+    prefix = prefix_length(recall_by_prefix(texts, width, trees, longest, threshold, sample), recall)
+    signed = stored(signatures(texts, width, trees, prefix), "signatures")
     items = stored(signed.where("high is not null").groupBy("high", "low")
                          .agg(F.min("id").alias("item"), F.count(F.lit(1)).alias("copies"),
                               F.first("prefixes").alias("prefixes")), "distinct-texts")
@@ -129,7 +171,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def attach(groups: DataFrame) -> DataFrame:
         wanted = stored(groups.join(items.select(F.col("item").alias("id"), "copies"), "id"), "wanted-texts")
-        return shingle_sets(texts.join(wanted, "id"), width).dropDuplicates(["id"])
+        return shingle_sets(texts.join(with_bounded_broadcast(wanted), "id"), width).dropDuplicates(["id"])
 
     linked = linked_classes(edges, attach, jaccard_at_least(threshold), block_weight)
     classes = items.join(linked, items["item"] == linked["id"], "left").select(
@@ -145,7 +187,7 @@ def one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """The rows, all columns kept, without those that ``similar_documents`` doesn't keep."""
     gone = stored(similar_documents(docs, id_col, text_col, **settings).where("not kept")
                   .select(F.col("doc_id").alias("gone")).distinct(), "similar-documents")
-    return docs.join(gone, docs[id_col] == gone["gone"], "left_anti")
+    return docs.join(with_bounded_broadcast(gone), docs[id_col] == gone["gone"], "left_anti")
 
 
 def similar_documents_report(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tally.llm.hashing import Words
 class KnownIds:
     """``encode`` turns new words into ids; ``ids_of`` looks up all words of a buffer."""
 
-    def __init__(self, encode: Callable[[list[str]], list], max_words: int = 1_500_000):
+    def __init__(self, encode: Callable[[list[str]], list], max_words: int = 500_000):
         self.encode, self.max_words = encode, max_words
         self._clear()
 

@@ -51,6 +51,18 @@ def test_similar_documents(spark):
     assert shingle_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_prefixes_shorten_until_the_measured_recall_is_reached(spark):
+    rng = random.Random(13)
+    rows = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(60 + i % 90))) for i in range(400)]
+    texts = spark.createDataFrame(rows + [(900, None), (901, "short")], "id long, text string")
+    few, many = (shingle_join.recall_by_prefix(texts, 5, trees, 8, 0.8, 1000) for trees in (2, 12))
+    assert few[0] == many[0] == 1 and few == sorted(few, reverse=True) and many == sorted(many, reverse=True)
+    # A twin at similarity s meets in one of t trees with probability 1 - (1 - s ** length) ** t.
+    assert all(abs(found[n] - (1 - (1 - 0.81 ** n) ** t)) < 0.1 for found, t in ((few, 2), (many, 12)) for n in range(1, 9))
+    assert shingle_join.prefix_length(few, 0.9) < shingle_join.prefix_length(many, 0.9)
+    assert shingle_join.recall_by_prefix(texts.where("id > 800"), 5, 2, 8, 0.8, 1000) == [1.0] * 9
+
+
 def test_similar_vectors(spark):
     rng = np.random.default_rng(6)
     rows = []
