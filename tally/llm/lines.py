@@ -53,23 +53,25 @@ class LineIndex:
 
     def __init__(self, high: np.ndarray, low: np.ndarray, count: np.ndarray, keeper: np.ndarray):
         self.levels: list[np.ndarray] = []
-        left = high
+        left = np.arange(len(high))
         while len(left):
-            spot = self._spot(left, len(self.levels), 2 * len(left))
+            spot = self._spot(high[left], low[left], len(self.levels), 2 * len(left))
             hits = np.bincount(spot, minlength=2 * len(left))
             self.levels.append(np.packbits(hits == 1))
             left = left[hits[spot] != 1]
         self.sizes = [len(high)]
         self._prepare()
-        slot, _ = self.slots(high)
+        slot, _ = self.slots(high, low)
         self.fingerprint, self.count = np.empty_like(low), np.empty(len(high), np.uint32)
         self.keeper = np.empty_like(keeper)
         self.fingerprint[slot], self.keeper[slot] = low, keeper
         self.count[slot] = np.minimum(count, 2 ** 32 - 1)
 
     @staticmethod
-    def _spot(keys: np.ndarray, level: int, size: int) -> np.ndarray:
-        return (mix(keys + np.uint64((level + 1) * MARK % (1 << 64))) % np.uint64(size)).astype(np.int64)
+    def _spot(high: np.ndarray, low: np.ndarray, level: int, size: int) -> np.ndarray:
+        """Both halves count anew on every level, so keys that share one half part sooner or later."""
+        start = mix(high + np.uint64((level + 1) * MARK % (1 << 64)))
+        return (mix(start + low) % np.uint64(size)).astype(np.int64)
 
     def _prepare(self) -> None:
         """Bit-array sizes and running counts of set bits, by byte."""
@@ -83,12 +85,12 @@ class LineIndex:
             before, left = before + settled, left - settled
         self.sizes, self.ranks = [self.sizes[0], *sizes], ranks
 
-    def slots(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def slots(self, high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(slot, found): found is False where no level holds the key."""
-        slot, found = np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-        open_ = np.arange(len(keys))
+        slot, found = np.zeros(len(high), np.int64), np.zeros(len(high), bool)
+        open_ = np.arange(len(high))
         for level, bits in enumerate(self.levels):
-            spot = self._spot(keys[open_], level, self.sizes[level + 1])
+            spot = self._spot(high[open_], low[open_], level, self.sizes[level + 1])
             byte, shift = spot >> 3, 7 - (spot & 7)
             hit = (bits[byte] >> shift & 1).astype(bool)
             inside = np.bitwise_count(bits[byte].astype(np.uint16) >> (shift + 1))
@@ -99,7 +101,7 @@ class LineIndex:
 
     def shared(self, high: np.ndarray, low: np.ndarray, doc: np.ndarray, min_docs: int) -> np.ndarray:
         """True for lines that ``min_docs`` documents hold and another one keeps."""
-        slot, found = self.slots(high)
+        slot, found = self.slots(high, low)
         return (found & (self.fingerprint[slot] == low) & (self.count[slot] >= min_docs)
                 & (self.keeper[slot] != doc))
 
