@@ -55,6 +55,18 @@ def test_phrases_are_found_where_their_words_follow_each_other(spark, tmp_path):
     assert got == [("a", 1, 5, 5), ("a", 2, 3, 1), ("a a", 1, 3, 5), ("a b a c", 2, 1, 1), ("b a", 1, 1, 9), ("b a", 2, 1, 1)]
 
 
+def test_common_words_are_searched_from_their_pairs(spark, tmp_path):
+    lines = spark.createDataFrame([(1, n, "a b " * 20) for n in range(50)] + [(2, 1, "b b a a")],
+                                  "file_id long, line_no long, line string")
+    phrases.write_phrase_index(lines, f"{tmp_path}/index")
+    index = spark.read.parquet(f"{tmp_path}/index")
+    # Both words are common, the pair is not.
+    assert index.where("word = 'b' AND next_word = 'b'").count() == 1
+    asked = spark.createDataFrame([(p.split(),) for p in ("b b", "b b a", "b a a", "a a b")], "words array<string>")
+    got = sorted(tuple(r) for r in phrases.search_phrases(spark, f"{tmp_path}/index", asked).collect())
+    assert got == [("b a a", 2, 1, 1), ("b b", 2, 1, 1), ("b b a", 2, 1, 1)]
+
+
 def test_later_days_leave_stored_summaries_unchanged(spark, tmp_path):
     path = f"{tmp_path}/summaries"
     day = lambda n: dt.date(2026, 3, n)
