@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.session import materialized
+
+# The keys of up to so many small groups are sent to every task that reads the values.
+SENT_GROUPS = 200_000
+
 
 def estimated_distinct(df: DataFrame, group_cols: Sequence[str], value_col: str,
                        out_col: str = "est_distinct", rsd: float = 0.01,
@@ -21,8 +26,11 @@ def estimated_distinct(df: DataFrame, group_cols: Sequence[str], value_col: str,
     """
     g = list(group_cols)
     vals = df.where(F.col(value_col).isNotNull())
-    est = df.groupBy(*g).agg(F.approx_count_distinct(value_col, rsd).alias("_est"))
+    est = materialized(df.groupBy(*g).agg(F.approx_count_distinct(value_col, rsd).alias("_est")))
     small = est.where(F.col("_est") < exact_below).select(*g)
+    # Without this, the values of all groups are shuffled by group, the largest into one task.
+    if small.count() <= SENT_GROUPS:
+        small = F.broadcast(small)
     exact = (vals.join(small, g, "left_semi").select(*g, value_col).distinct()
                  .groupBy(*g).agg(F.count(F.lit(1)).alias("_exact")))
     return (est.join(exact, g, "left")

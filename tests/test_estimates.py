@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.numbers import parse_long
 from tally.functions.text import tokens
+from tally.operators.distinct import estimated_distinct
 from tally.plans import numbers, words
 from tally.sources.tables import read_numbers, read_text
 from tests.conftest import data_root
@@ -94,3 +95,18 @@ def test_heavy_hitters(spark, scale):
     for w, est in got.items():
         assert counts[w] >= 0.0005 * total
         assert counts[w] <= est <= counts[w] + 0.0005 * total
+
+
+def test_values_of_large_groups_are_not_moved_for_the_exact_recount(spark):
+    values = spark.range(30_000).select(F.when(F.col("id") < 50, "small").otherwise("large").alias("g"),
+                                        F.col("id").alias("v")).repartition(4)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = estimated_distinct(values, ["g"], "v")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        got = dict(tuple(r) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "LeftSemi" in line]
+    assert got["small"] == 50 and abs(got["large"] - 29_950) <= 0.05 * 29_950
