@@ -2,7 +2,7 @@
 
 Equal texts are one item from the start. Each item gets MinHash values in
 several sequences, the keys of an LSH forest: in every tree, items that share a
-longer prefix are more alike. Sampled texts are given made-up twins right at the
+longer prefix are more alike. Every text is given a made-up twin right at the
 threshold. Matching starts from the full key and shortens the prefix until enough
 of these twins meet in some tree. The items under one prefix are a subtree; all are
 tied to the smallest of them, so a crowded one costs an edge for each item, not for each pair.
@@ -31,7 +31,8 @@ DOCUMENT_WEIGHT = 800
 
 
 def twin_depths(texts: DataFrame, width: int, trees: int, longest: int, threshold: float) -> DataFrame:
-    """(depth): for each text, the longest prefix that it shares in some tree with a made-up twin.
+    """(text_hash, depth): for each text, the longest prefix that it shares in some tree with a
+    made-up twin.
 
     A twin has as many of the text's shingles exchanged for new ones as ``threshold`` allows, or
     one left out. Texts too short for either are only similar to equal ones and have no row.
@@ -39,30 +40,37 @@ def twin_depths(texts: DataFrame, width: int, trees: int, longest: int, threshol
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             values, first = shingles(Words(*utf8_buffer(part.column("text"))), width)
-            sets = []
-            for a, b in zip(first[:-1], first[1:]):
+            sets, rows = [], []  # two sets for each of these rows
+            for row, (a, b) in enumerate(zip(first[:-1], first[1:])):
                 own = np.unique(values[a:b])
                 changed = int(len(own) * (1 - threshold) / (1 + threshold))
                 order = np.argsort(mix(own))
                 if changed:
-                    sets += [own, np.concatenate([own[order[changed:]], mix(own[order[:changed]] + np.uint64(1))])]
+                    twin = np.concatenate([own[order[changed:]], mix(own[order[:changed]] + np.uint64(1))])
                 elif len(own) and len(own) - 1 >= threshold * len(own):
-                    sets += [own, own[order[1:]]]
+                    twin = own[order[1:]]
+                else:
+                    continue
+                sets += [own, twin]
+                rows.append(row)
             if sets:
                 ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
                 low = minhashes(np.concatenate(sets), ends, trees * longest).reshape(-1, 2, trees, longest)
                 depth = np.logical_and.accumulate(low[:, 0] == low[:, 1], axis=2).sum(2).max(1)
-                yield pa.RecordBatch.from_arrays([pa.array(depth.astype(np.int32))], ["depth"])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("text_hash").take(pa.array(rows)), pa.array(depth.astype(np.int32))],
+                    ["text_hash", "depth"])
 
-    return texts.select("text").mapInArrow(work, "depth int")
+    return (texts.select("text", F.xxhash64("text").alias("text_hash"))
+                 .mapInArrow(work, "text_hash long, depth int"))
 
 
 def recall_by_prefix(texts: DataFrame, width: int, trees: int, longest: int, threshold: float,
-                     sample: int) -> list[float]:
-    """Measured on about ``sample`` texts: the share of twins found with prefixes of 0, 1, ... ``longest``
-    hashes. All 1 if no text can have a similar one that differs."""
-    some = hashed_sample(texts, "id", sample).dropDuplicates(["text"])
-    counts = dict(twin_depths(some, width, trees, longest, threshold).groupBy("depth").count().collect())
+                     sample: int | None = None) -> list[float]:
+    """Measured on all different texts, or on about ``sample`` of them: the share of twins found with
+    prefixes of 0, 1, ... ``longest`` hashes. All 1 if no text can have a similar one that differs."""
+    some = texts if sample is None else hashed_sample(texts, "id", sample)
+    counts = dict(twin_depths(some, width, trees, longest, threshold).distinct().groupBy("depth").count().collect())
     total = sum(counts.values())
     return [sum(n for d, n in counts.items() if d >= length) / total if total else 1.0 for length in range(longest + 1)]
 
@@ -148,7 +156,7 @@ def jaccard_at_least(threshold: float, columns: int = 2048):
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8,
                       width: int = 5, trees: int = 12, longest: int = 8, recall: float = 0.995,
-                      sample: int = 2_000, block_weight: int = 2_000_000) -> DataFrame:
+                      block_weight: int = 2_000_000) -> DataFrame:
     """(doc_id, n_links, class_id, kept) of each document.
 
     ``n_links`` counts the other documents at ``threshold`` or more; a class holds all
@@ -159,7 +167,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    prefix = prefix_length(recall_by_prefix(texts, width, trees, longest, threshold, sample), recall)
+    prefix = prefix_length(recall_by_prefix(texts, width, trees, longest, threshold), recall)
     signed = stored(signatures(texts, width, trees, prefix), "signatures")
     items = stored(signed.where("high is not null").groupBy("high", "low")
                          .agg(F.min("id").alias("item"), F.count(F.lit(1)).alias("copies"),

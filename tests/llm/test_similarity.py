@@ -61,6 +61,8 @@ def test_prefixes_shorten_until_the_measured_recall_is_reached(spark):
     assert all(abs(found[n] - (1 - (1 - 0.81 ** n) ** t)) < 0.1 for found, t in ((few, 2), (many, 12)) for n in range(1, 9))
     assert shingle_join.prefix_length(few, 0.9) < shingle_join.prefix_length(many, 0.9)
     assert shingle_join.recall_by_prefix(texts.where("id > 800"), 5, 2, 8, 0.8, 1000) == [1.0] * 9
+    # Without a number of texts to choose, all are measured, copies once.
+    assert shingle_join.recall_by_prefix(texts.unionByName(texts), 5, 2, 8, 0.8) == few
 
 
 def test_similar_vectors(spark):
