@@ -59,3 +59,15 @@ def test_a_damaged_merged_file_is_reported(spark, tmp_path):
     rows.where("line = 'one'").withColumnRenamed("line", "value").write.partitionBy("dir", "part_no").text(f"{tmp_path}/out")
     with pytest.raises(RuntimeError, match="lacks 1 lines"):
         compaction._check_lines(spark, rows, f"{tmp_path}/out")
+
+
+def test_merged_lines_are_compared_one_by_one_only_if_their_sums_differ(spark, tmp_path, monkeypatch):
+    root, compared, check = str(tmp_path / "tables"), [], compaction._check_lines
+    write_tables(spark, root, [(1, "/d", "a"), (2, "/d", "b")], [(1, 1, "one"), (2, 1, "two"), (2, 2, None)], [], [])
+    monkeypatch.setattr(compaction, "_check_lines", lambda *args: (compared.append(1), check(*args)))
+    compaction.merge_small_files(spark, root, f"{tmp_path}/whole")
+    assert not compared
+    written = compaction._written_lines
+    monkeypatch.setattr(compaction, "_written_lines", lambda *args: written(*args).where("line != 'two'"))
+    with pytest.raises(RuntimeError, match="lacks 1 lines"):
+        compaction.merge_small_files(spark, root, f"{tmp_path}/cut")
