@@ -362,8 +362,14 @@ def text_volume_by_team(spark: SparkSession, root: str) -> DataFrame:
               .agg(level, F.count_if(~is_word).alias("n_files"),
                    F.sum(F.when(~is_word, F.col("n")).otherwise(0)).alias("n_lines"),
                    F.sum(F.when(is_word, F.col("n")).otherwise(0)).alias("n_tokens")))
-    distinct = (rows.where(is_word).groupBy("month", "_team", "dir", "word").agg(F.lit(1).alias("_one"))
-                .rollup("month", "_team", "dir").agg(level, F.count_distinct("word").alias("n_words")))
+    # All rows of a word meet in one shuffle, where each level drops its repeats.
+    null = {c: F.lit(None).cast(rows.schema[c].dataType) for c in keys[1:]}
+    levels = F.array(*[F.struct(F.lit(k).alias("level"), *[(F.col(c) if i < k else null[c]).alias(c)
+                                                           for i, c in enumerate(keys[1:])]) for k in range(4)])
+    distinct = (rows.where(is_word).select("month", "_team", "dir", "word").repartition("word")
+                .select("word", F.explode(levels).alias("_key")).distinct()
+                .groupBy("_key").agg(F.count(F.lit(1)).alias("n_words"))
+                .select("_key.*", "n_words"))
     same = [volume[c].eqNullSafe(distinct[c]) for c in keys]
     return (volume.join(distinct, same, "left").where(volume["n_lines"] > 0)
             .select(volume["level"].cast("int").alias("level"), volume["month"], volume["_team.team"].alias("team"),

@@ -58,3 +58,8 @@ def test_line_scans_do_not_read_byte_offsets(spark, name):
 def test_visible_file_filter_reaches_the_listing_scan(spark):
     plan = plan_text(QUERIES["word_count_job"](spark, data_root("sf0.001")))
     assert re.search(r"PushedFilters: \[[^\]]*name", plan), plan
+
+
+def test_distinct_words_of_all_levels_share_one_shuffle(spark):
+    plan = plan_text(words.text_volume_by_team(spark, data_root("sf0.001")))
+    assert re.search(r"Exchange hashpartitioning\(word#\d+, \d+\)", plan), plan
