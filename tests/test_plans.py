@@ -9,6 +9,7 @@ from functools import partial
 import pytest
 
 from tally.plans import files, jobs, numbers, parsing, requests, words
+from tally.sources.tables import read_text
 from tests.conftest import data_root
 
 QUERIES = {
@@ -63,3 +64,14 @@ def test_visible_file_filter_reaches_the_listing_scan(spark):
 def test_distinct_words_of_all_levels_share_one_shuffle(spark):
     plan = plan_text(words.text_volume_by_team(spark, data_root("sf0.001")))
     assert re.search(r"Exchange hashpartitioning\(word#\d+, \d+\)", plan), plan
+
+
+def test_text_is_shuffled_once_to_read_it_with_a_large_listing(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(read_text(spark, data_root("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    above_text = plan.split("FileScan")[0]
+    assert above_text.count("Exchange") == 1, plan
