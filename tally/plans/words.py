@@ -16,7 +16,7 @@ from tally.operators.distinct import estimated_distinct
 from tally.operators.graph import connected_components
 from tally.operators.ordering import positions_in_group
 from tally.operators.ranking import top_k_per_group
-from tally.session import materialized, scratch_path
+from tally.session import materialized, scratch_path, stored
 from tally.sources.tables import (
     distinct_lines, load_table, read_lines, read_text, utc_day, utc_month, visible_files)
 
@@ -146,15 +146,21 @@ def lookup_word(spark: SparkSession, path: str, word: str) -> DataFrame:
                 .select("word", "file_ids")
 
 
+# The token totals of up to so many files are sent to every task that weighs words.
+SENT_FILES = 1_000_000
+
+
 def word_tf_idf(spark: SparkSession, root: str) -> DataFrame:
     """tf = n_wf / t_f, idf = ln(F / df_w), tf_idf = tf * idf per (file, word)."""
     # Read in three branches (file totals, word frequencies, the result).
-    counts = materialized(word_count(read_text(spark, root, ()), ["file_id"]))
+    counts = stored(word_count(read_text(spark, root, ()), ["file_id"]), "file-word-counts")
     totals = counts.groupBy("file_id").agg(F.sum("n").alias("t_f"))
-    n_files = totals.select(F.count(F.lit(1))).scalar()
+    n_files = totals.count()
+    if n_files <= SENT_FILES:
+        totals = F.broadcast(totals)
     # idf is computed once per word, so the file total is read once.
     idf = (counts.groupBy("word").agg(F.count(F.lit(1)).alias("df_w"))
-                 .select("word", F.log(n_files / F.col("df_w")).alias("idf")))
+                 .select("word", F.log(F.lit(n_files) / F.col("df_w")).alias("idf")))
     tf = F.col("n") / F.col("t_f")
     return (counts.join(totals, "file_id").join(idf, "word")
             .select("file_id", "word", tf.alias("tf"), "idf", (tf * F.col("idf")).alias("tf_idf")))
